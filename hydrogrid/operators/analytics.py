@@ -21,6 +21,20 @@ from hydrogrid.operators import series as ser
 # Relative accuracy of the approximate percentiles: 1 / ACCURACY of the group size.
 PERCENTILE_ACCURACY = 10000
 
+# Sums that feed a ranking are taken in fixed point, so that they do not depend
+# on the order in which partial sums meet: equal inputs then tie exactly.
+EXACT = "decimal(38,10)"
+
+
+def exact_sum(c) -> F.Column:
+    c = F.col(c) if isinstance(c, str) else c
+    return F.sum(c.cast(EXACT))
+
+
+def exact_avg(c) -> F.Column:
+    c = F.col(c) if isinstance(c, str) else c
+    return F.avg(c.cast(EXACT))
+
 
 def _costed(case: Case) -> DataFrame:
     return ser.bus_series(case).where(F.col("marginal_cost").isNotNull())
@@ -52,7 +66,8 @@ def system_demand(case: Case) -> DataFrame:
     """Total demand per scenario and block, summed over buses."""
     def build():
         return (ser.bus_series(case).groupBy("scenario", "time")
-                .agg(F.sum("DemBarP").alias("demand_mw"), F.sum("DemBarE").alias("demand_mwh"),
+                .agg(exact_sum("DemBarP").cast("double").alias("demand_mw"),
+                     exact_sum("DemBarE").cast("double").alias("demand_mwh"),
                      F.count(F.lit(1)).alias("buses")))
     return case.memo("system_demand", build)
 
@@ -140,12 +155,12 @@ def scenario_cost_ranking(case: Case) -> DataFrame:
     rows = ser.bus_series(case).where(F.col("marginal_cost").isNotNull()
                                       & F.col("DemBarE").isNotNull())
     per = (rows.groupBy("scenario")
-           .agg(F.sum("DemBarE").alias("energy"),
-                F.sum(F.col("marginal_cost") * F.col("DemBarE")).alias("weighted")))
-    avg = F.when(F.col("energy") != 0, F.col("weighted") / F.col("energy"))
+           .agg(exact_sum("DemBarE").alias("energy"),
+                exact_sum(F.col("marginal_cost") * F.col("DemBarE")).alias("weighted")))
+    avg = F.when(F.col("energy") != 0, (F.col("weighted") / F.col("energy")).cast("double"))
     # One row per hydrology: the global window spans H rows.
     w = Window.orderBy(F.col("avg_cost").desc_nulls_last())
-    return (per.select("scenario", "energy", avg.alias("avg_cost"))
+    return (per.select("scenario", F.col("energy").cast("double"), avg.alias("avg_cost"))
             .join(dims.scenario_numbers(case).select("scenario", "hydro"), "scenario")
             .select("scenario", "hydro", "energy", "avg_cost",
                     F.rank().over(w).cast("int").alias("rank")))
@@ -154,9 +169,10 @@ def scenario_cost_ranking(case: Case) -> DataFrame:
 def top_cost_buses(case: Case, k: int = 10) -> DataFrame:
     """Per scenario, the ``k`` buses with the highest mean cost, ties at the cut kept."""
     means = (_costed(case).groupBy("scenario", "id", "name")
-             .agg(F.avg("marginal_cost").alias("mean_cost")))
-    w = Window.partitionBy("scenario").orderBy(F.col("mean_cost").desc())
+             .agg(exact_avg("marginal_cost").alias("exact_mean")))
+    w = Window.partitionBy("scenario").orderBy(F.col("exact_mean").desc())
     return (means.withColumn("rank", F.rank().over(w).cast("int"))
+            .withColumn("mean_cost", F.col("exact_mean").cast("double"))
             .where(F.col("rank") <= k)
             .select("scenario", "id", "name", "mean_cost", "rank"))
 
@@ -252,11 +268,13 @@ def bus_cost_moving_average(case: Case, width: int = 4) -> DataFrame:
 
 def scenario_distances(case: Case) -> DataFrame:
     """Per scenario: Euclidean distance of its bus costs from the all-hydrology mean."""
-    means = bus_cost_profile(case).select("id", "time", "mean_cost")
+    means = (_costed(case).groupBy("id", "time")
+             .agg(exact_avg("marginal_cost").alias("mean_cost")))
+    diff = F.col("marginal_cost").cast(EXACT) - F.col("mean_cost")
     return (_costed(case).join(means, ["id", "time"], "inner")
             .groupBy("scenario")
-            .agg(F.sqrt(F.sum(F.pow(F.col("marginal_cost") - F.col("mean_cost"), 2)))
-                 .alias("distance"), F.count(F.lit(1)).alias("cells")))
+            .agg(F.sqrt(F.sum(diff * diff).cast("double")).alias("distance"),
+                 F.count(F.lit(1)).alias("cells")))
 
 
 def representative_scenario(case: Case) -> DataFrame:
