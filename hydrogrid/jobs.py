@@ -233,6 +233,10 @@ def representative_scenario(spark: SparkSession, case_dir: str) -> DataFrame:
     return analytics.representative_scenario(_case(spark, case_dir))
 
 
+def scenario_distances(spark: SparkSession, case_dir: str) -> DataFrame:
+    return analytics.scenario_distances(_case(spark, case_dir))
+
+
 def cost_demand_regression(spark: SparkSession, case_dir: str) -> DataFrame:
     return analytics.cost_demand_regression(_case(spark, case_dir))
 
