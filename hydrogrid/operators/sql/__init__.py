@@ -2,8 +2,8 @@
 
 Each ``<query>.sql`` file is plain SQL (DuckDB and Spark dialect overlap)
 over the input tables registered as views under their own names. A file
-whose first line is ``-- uses: <name>`` reads the result of that other
-statement under that name; :func:`statement` inlines it as a CTE.
+whose first line is ``-- uses: <name>, ...`` reads the results of those
+statements under their names; :func:`statement` inlines them as CTEs.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ def statement(name: str) -> str:
     text = (HERE / f"{name}.sql").read_text()
     first = text.splitlines()[0] if text else ""
     if first.startswith("-- uses:"):
-        used = first.split(":", 1)[1].strip()
-        return f"WITH {used} AS ({statement(used)})\n{text}"
+        used = [u.strip() for u in first.split(":", 1)[1].split(",")]
+        ctes = ",\n".join(f"{u} AS ({statement(u)})" for u in used)
+        return f"WITH {ctes}\n{text}"
     return text

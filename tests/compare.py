@@ -1,25 +1,33 @@
-"""Multiset comparison of Spark rows and DuckDB rows."""
+"""Comparison of Spark rows with DuckDB rows: same multiset, doubles within 1e-9."""
 
 import math
-from collections import Counter
 
 
-def _norm(v):
+def _key(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) + 0.0
+        return (1, "nan") if math.isnan(v) else (1, round(v, 3))
+    if v is None:
+        return (0, "")
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
+        return (2, tuple(_key(x) for x in v))
+    return (3, str(v))
 
 
-def normalized(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) and math.isnan(b):
+            return True
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_rows, duck_rows):
-    a, b = normalized(spark_rows), normalized(duck_rows)
-    missing, extra = b - a, a - b
-    assert not missing and not extra, (
-        f"missing {len(missing)} e.g. {list(missing)[:3]}; extra {len(extra)} e.g. {list(extra)[:3]}")
+    assert len(spark_rows) == len(duck_rows), f"{len(spark_rows)} rows, expected {len(duck_rows)}"
+    got = sorted(spark_rows, key=lambda r: tuple(_key(v) for v in r))
+    exp = sorted(duck_rows, key=lambda r: tuple(_key(v) for v in r))
+    bad = [(g, e) for g, e in zip(got, exp) if not _close(tuple(g), tuple(e))]
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
