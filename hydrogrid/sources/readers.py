@@ -35,7 +35,12 @@ def check_columns(df: DataFrame, table: str, exact: bool | None = None) -> None:
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select the declared columns of ``table`` in declared order and types."""
     check_columns(df, table)
-    source = {f.name: f.dataType for f in df.schema.fields}
+    declared = schemas.INPUTS[table]
+    schema = df.schema
+    if [(f.name, f.dataType) for f in schema.fields] == \
+            [(f.name, f.dataType) for f in declared.fields]:
+        return df
+    source = {f.name: f.dataType for f in schema.fields}
     return df.select(*[_typed(F.col(f.name), source[f.name], f.dataType).alias(f.name)
                        for f in schemas.INPUTS[table].fields])
 
