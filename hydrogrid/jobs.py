@@ -159,6 +159,10 @@ def bus_cost_quantiles_approx(spark: SparkSession, case_dir: str) -> DataFrame:
     return analytics.bus_cost_quantiles_approx(_case(spark, case_dir))
 
 
+def generation_quantiles_approx(spark: SparkSession, case_dir: str) -> DataFrame:
+    return analytics.generation_quantiles_approx(_case(spark, case_dir))
+
+
 def system_demand(spark: SparkSession, case_dir: str) -> DataFrame:
     return analytics.system_demand(_case(spark, case_dir))
 

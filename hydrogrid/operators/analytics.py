@@ -62,6 +62,14 @@ def bus_cost_quantiles_approx(case: Case) -> DataFrame:
                     F.col("q")[2].alias("p90")))
 
 
+def generation_quantiles_approx(case: Case) -> DataFrame:
+    """Approximate median and 90th percentile of each generator's output (exact count n)."""
+    q = F.percentile_approx("CenPgen", [0.5, 0.9], PERCENTILE_ACCURACY)
+    return (ser.generator_series(case).where(F.col("CenPgen").isNotNull())
+            .groupBy("id").agg(F.count("CenPgen").alias("n"), q.alias("q"))
+            .select("id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+
+
 def system_demand(case: Case) -> DataFrame:
     """Total demand per scenario and block, summed over buses."""
     def build():
