@@ -18,7 +18,6 @@ from hydrogrid import schemas
 from hydrogrid.case import Case
 from hydrogrid.functions import is_malformed_decimal, strip_spaces
 from hydrogrid.operators import dimensions as dims
-from hydrogrid.operators import series as ser
 
 FINDING_COLUMNS = ["finding", "entity", "scenario", "id", "time", "n"]
 
@@ -37,22 +36,29 @@ def _finding(df: DataFrame, finding: str, entity: str, scenario: Column | None =
                      (n if n is not None else null_long).cast("long").alias("n"))
 
 
-def _missing_blocks(case: Case, series_df: DataFrame, entity: str) -> DataFrame:
-    """Blocks 1..T absent from each (scenario, id) series; a group is one series."""
-    per = series_df.groupBy("scenario", "id").agg(F.collect_set("time").alias("times"))
-    gaps = per.select("scenario", "id", F.explode(F.array_except(
-        F.sequence(F.lit(1), dims.horizon(case)), F.col("times"))).alias("time"))
-    return _finding(gaps, "missing_block", entity, F.col("scenario"), F.col("time"))
+def _block_findings(case: Case, rows: DataFrame, entity: str) -> list[DataFrame]:
+    """Missing and repeated blocks of one result table's series, from one key count.
 
-
-def _repeated_blocks(case: Case, rows: DataFrame, entity: str) -> DataFrame:
-    """(scenario, id, time) within 1..T written more than once, with the count."""
+    ``rows`` are the table's rows of the entities that have series. Rows are
+    counted per (hydrology, id, block) in one hash aggregate; a series exists
+    when its entity has any row in the scenario, and lacks the blocks 1..T it
+    does not count. A group of the second aggregate is one series (at most T
+    blocks).
+    """
     scen = dims.scenario_numbers(case).select(F.col("hydro").alias("Hidro"), "scenario")
-    counts = (ser.within_horizon(case, rows.select("Hidro", "id", "time"))
+    t = dims.horizon(case)
+    counts = (rows.select("Hidro", "id", "time")
               .groupBy("Hidro", "id", "time").agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > 1)
               .join(scen, "Hidro", "inner"))
-    return _finding(counts, "repeated_block", entity, F.col("scenario"), F.col("time"), F.col("n"))
+    in_horizon = (F.col("time") >= 1) & (F.col("time") <= t)
+    repeated = counts.where(in_horizon & (F.col("n") > 1))
+    present = (counts.groupBy("scenario", "id")
+               .agg(F.collect_set(F.when(in_horizon, F.col("time"))).alias("times")))
+    gaps = present.select("scenario", "id", F.explode(F.array_except(
+        F.sequence(F.lit(1), t), F.col("times"))).alias("time"))
+    return [_finding(gaps, "missing_block", entity, F.col("scenario"), F.col("time")),
+            _finding(repeated, "repeated_block", entity, F.col("scenario"), F.col("time"),
+                     F.col("n"))]
 
 
 def _ambiguous(index: DataFrame, entity: str) -> DataFrame:
@@ -61,7 +67,11 @@ def _ambiguous(index: DataFrame, entity: str) -> DataFrame:
 
 
 def series_violations(case: Case) -> DataFrame:
-    """Everything that breaks a full time series, one row per finding."""
+    """Everything that breaks a full time series, one row per finding.
+
+    Series are those of the export: every bus, connected generators, and
+    result rows of resolved lines (by the catalog's id).
+    """
     gens = dims.connected_generators(case).select("id")
     line_ids = dims.resolve_lines(case).select("id").distinct()
     bus_rows = case.bus_results
@@ -78,12 +88,9 @@ def series_violations(case: Case) -> DataFrame:
                    .join(buses, "bus", "left_anti").select(F.col("bus").alias("id")))
 
     return _union([
-        _missing_blocks(case, ser.bus_series(case), "bus"),
-        _missing_blocks(case, ser.generator_series(case), "generator"),
-        _missing_blocks(case, ser.line_series(case), "line"),
-        _repeated_blocks(case, bus_rows, "bus"),
-        _repeated_blocks(case, gen_rows, "generator"),
-        _repeated_blocks(case, lin_rows, "line"),
+        *_block_findings(case, bus_rows, "bus"),
+        *_block_findings(case, gen_rows, "generator"),
+        *_block_findings(case, lin_rows, "line"),
         _ambiguous(dims.bus_index(case), "bus"),
         _ambiguous(dims.generator_index(case), "generator"),
         _ambiguous(dims.line_index(case), "line"),
