@@ -2,7 +2,8 @@
 
 A case is read from a folder holding ``plpbar``, ``plpcen``, ``plplin``,
 ``ubibar``, ``centralesinfo``, ``linesinfo``, ``centrales`` and ``lineas``
-(Parquet by default, or the model's CSV files), or built from DataFrames.
+(Parquet by default, or the model's CSV files, which are typed and staged
+once as Parquet in the checkpoint folder), or built from DataFrames.
 Derived frames (dimensions, series) are memoised per case so that a job that
 needs one several times plans it once, letting Spark reuse its exchanges.
 """
@@ -14,12 +15,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from hydrogrid import sources
+from hydrogrid.session import scratch_path
 from hydrogrid.sources import readers
 
 TABLES = ("plpbar", "plpcen", "plplin", "ubibar", "centralesinfo", "linesinfo",
           "centrales", "lineas")
 
 
+def _staged(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Write a typed CSV load once as Parquet under the checkpoint folder and read it back.
+
+    The file-order position of CSV rows is computed while scanning; staging
+    fixes it as a plain column, and later plans get Parquet's column pruning
+    and filter pushdown.
+    """
+    path = scratch_path(spark, f"staged-{table}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 class Case:
     def __init__(self, spark: SparkSession, loader: Callable[[str], DataFrame]):
         self.spark = spark
@@ -35,7 +49,8 @@ class Case:
         if fmt == "parquet":
             return cls(spark, lambda t: readers.read_parquet_table(spark, f"{root}/{t}.parquet", t))
         if fmt == "csv":
-            return cls(spark, lambda t: readers.read_csv_table(spark, f"{root}/{t}.csv", t, encoding))
+            return cls(spark, lambda t: _staged(spark, readers.read_csv_table(
+                spark, f"{root}/{t}.csv", t, encoding), t))
         raise ValueError(f"unknown format {fmt!r}")
 
     @classmethod

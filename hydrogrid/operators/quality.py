@@ -49,11 +49,12 @@ def _block_findings(case: Case, rows: DataFrame, entity: str) -> list[DataFrame]
     t = dims.horizon(case)
     counts = (rows.select("Hidro", "id", "time")
               .groupBy("Hidro", "id", "time").agg(F.count(F.lit(1)).alias("n"))
-              .join(scen, "Hidro", "inner"))
-    in_horizon = (F.col("time") >= 1) & (F.col("time") <= t)
-    repeated = counts.where(in_horizon & (F.col("n") > 1))
+              .join(scen, "Hidro", "inner")
+              .withColumn("block", F.when((F.col("time") >= 1) & (F.col("time") <= t),
+                                          F.col("time"))))
+    repeated = counts.where(F.col("block").isNotNull() & (F.col("n") > 1))
     present = (counts.groupBy("scenario", "id")
-               .agg(F.collect_set(F.when(in_horizon, F.col("time"))).alias("times")))
+               .agg(F.collect_set("block").alias("times")))
     gaps = present.select("scenario", "id", F.explode(F.array_except(
         F.sequence(F.lit(1), t), F.col("times"))).alias("time"))
     return [_finding(gaps, "missing_block", entity, F.col("scenario"), F.col("time")),
