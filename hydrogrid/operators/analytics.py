@@ -165,7 +165,8 @@ def scenario_cost_ranking(case: Case) -> DataFrame:
     per = (rows.groupBy("scenario")
            .agg(exact_sum("DemBarE").alias("energy"),
                 exact_sum(F.col("marginal_cost") * F.col("DemBarE")).alias("weighted")))
-    avg = F.when(F.col("energy") != 0, (F.col("weighted") / F.col("energy")).cast("double"))
+    avg = F.when(F.col("energy") != 0,
+                 F.col("weighted").cast("double") / F.col("energy").cast("double"))
     # One row per hydrology: the global window spans H rows.
     w = Window.orderBy(F.col("avg_cost").desc_nulls_last())
     return (per.select("scenario", F.col("energy").cast("double"), avg.alias("avg_cost"))
@@ -277,11 +278,11 @@ def bus_cost_moving_average(case: Case, width: int = 4) -> DataFrame:
 def scenario_distances(case: Case) -> DataFrame:
     """Per scenario: Euclidean distance of its bus costs from the all-hydrology mean."""
     means = (_costed(case).groupBy("id", "time")
-             .agg(exact_avg("marginal_cost").alias("mean_cost")))
-    diff = F.col("marginal_cost").cast(EXACT) - F.col("mean_cost")
+             .agg(exact_avg("marginal_cost").cast("double").alias("mean_cost")))
+    diff = F.col("marginal_cost") - F.col("mean_cost")
     return (_costed(case).join(means, ["id", "time"], "inner")
             .groupBy("scenario")
-            .agg(F.sqrt(F.sum(diff * diff).cast("double")).alias("distance"),
+            .agg(F.sqrt(exact_sum(diff * diff).cast("double")).alias("distance"),
                  F.count(F.lit(1)).alias("cells")))
 
 

@@ -23,5 +23,8 @@ def statement(name: str) -> str:
     if first.startswith("-- uses:"):
         used = [u.strip() for u in first.split(":", 1)[1].split(",")]
         ctes = ",\n".join(f"{u} AS ({statement(u)})" for u in used)
-        return f"WITH {ctes}\n{text}"
+        body = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+        if body.lstrip().upper().startswith("WITH "):
+            return f"WITH {ctes},\n{body.lstrip()[5:]}"
+        return f"WITH {ctes}\n{body}"
     return text
