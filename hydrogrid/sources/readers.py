@@ -9,6 +9,8 @@ row's place in its file.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -91,8 +93,10 @@ def with_file_position(df: DataFrame) -> DataFrame:
     never overlap and grow along the file; files must be under 1 TiB. Must be
     applied directly on a scan, before any filter.
     """
-    files = sorted(df.inputFiles())
-    ordinal = F.array_position(F.array(*[F.lit(f) for f in files]), F.col("_metadata.file_path")) - 1
+    # Local paths are listed as file:///x but scanned as file:/x; compare one form.
+    files = sorted(re.sub(r"^file:/+", "file:/", f) for f in df.inputFiles())
+    scanned = F.regexp_replace(F.col("_metadata.file_path"), "^file:/+", "file:/")
+    ordinal = F.array_position(F.array(*[F.lit(f) for f in files]), scanned) - 1
     row_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     return df.withColumn(
         "src_pos",
