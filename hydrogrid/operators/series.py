@@ -8,6 +8,12 @@ Rules shared by the three series:
   (greatest ``src_pos``) wins -- a hash aggregate with ``max_by`` per measure,
   so de-duplication is one shuffle on the full key and never a sort;
 * names and attributes come from small dimensions joined by id.
+
+The scenario number is attached (a broadcast of the H-row dimension) before
+de-duplicating, so every series leaves hash-partitioned by
+(scenario, id, time): joins and aggregates on that key downstream, such as
+bus costs and generation per bus and block, reuse that partitioning instead
+of shuffling the series again.
 """
 
 from __future__ import annotations
@@ -49,11 +55,11 @@ def _with_scenario(case: Case, df: DataFrame) -> DataFrame:
 def bus_series(case: Case) -> DataFrame:
     """Per scenario, bus and block 1..T: name, marginal cost (twice), demand, withdrawals."""
     def build():
-        facts = within_horizon(case, case.bus_results.select(
-            "Hidro", "id", "time", "src_pos", "CMgBar", "DemBarE", "DemBarP", "BarRetP"))
-        latest = latest_rows(facts, ["Hidro", "id", "time"],
+        facts = _with_scenario(case, within_horizon(case, case.bus_results.select(
+            "Hidro", "id", "time", "src_pos", "CMgBar", "DemBarE", "DemBarP", "BarRetP")))
+        latest = latest_rows(facts, ["scenario", "id", "time"],
                              ["CMgBar", "DemBarE", "DemBarP", "BarRetP"])
-        return (_with_scenario(case, latest).join(dims.bus_names(case), "id", "inner")
+        return (latest.join(dims.bus_names(case), "id", "inner")
                 .select("scenario", "id", "time", "name",
                         F.col("CMgBar").alias("marginal_cost"), F.col("CMgBar").alias("value"),
                         "DemBarE", "DemBarP", "BarRetP"))
@@ -87,10 +93,10 @@ def generator_series(case: Case) -> DataFrame:
     """
     def build():
         gens = dims.connected_generators(case).select("id", "bus_id", "name")
-        facts = within_horizon(case, case.generator_results.select(
-            "Hidro", "id", "time", "src_pos", "CenPgen", "CenCVar", "CenQgen"))
-        latest = latest_rows(facts, ["Hidro", "id", "time"], ["CenPgen", "CenCVar", "CenQgen"])
-        present = (_with_scenario(case, latest).join(gens, "id", "inner")
+        facts = _with_scenario(case, within_horizon(case, case.generator_results.select(
+            "Hidro", "id", "time", "src_pos", "CenPgen", "CenCVar", "CenQgen")))
+        latest = latest_rows(facts, ["scenario", "id", "time"], ["CenPgen", "CenCVar", "CenQgen"])
+        present = (latest.join(gens, "id", "inner")
                    .select("scenario", "id", "time", "bus_id", "name", "CenPgen",
                            F.col("CenPgen").alias("value"), "CenCVar", "CenQgen"))
         zero = F.lit(0.0)
@@ -108,10 +114,10 @@ def generator_series(case: Case) -> DataFrame:
 def _line_series(case: Case, name: Column) -> DataFrame:
     lines = (dims.resolve_lines(case).select("id", "bus_a", "bus_b", F.col("name").alias("catalog_name"))
              .join(dims.line_endpoint_names(case).select("id", "label"), "id", "left"))
-    facts = within_horizon(case, case.line_results.select(
-        "Hidro", "id", "time", "src_pos", "LinFluP", "capacity"))
-    latest = latest_rows(facts, ["Hidro", "id", "time"], ["LinFluP", "capacity"])
-    return (_with_scenario(case, latest).join(lines, "id", "inner")
+    facts = _with_scenario(case, within_horizon(case, case.line_results.select(
+        "Hidro", "id", "time", "src_pos", "LinFluP", "capacity")))
+    latest = latest_rows(facts, ["scenario", "id", "time"], ["LinFluP", "capacity"])
+    return (latest.join(lines, "id", "inner")
             .select("scenario", "id", "time", name.alias("name"), "bus_a", "bus_b",
                     F.col("LinFluP").alias("flow"), F.col("LinFluP").alias("value"), "capacity"))
 
