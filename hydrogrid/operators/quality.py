@@ -101,20 +101,25 @@ def series_violations(case: Case) -> DataFrame:
 
 
 def result_duplicates(case: Case) -> DataFrame:
-    """Result keys written more than once: how often, how many distinct versions, last position."""
+    """Result keys written more than once: how often, how many distinct versions, last position.
+
+    Keys are counted on the narrow key columns first; only the few repeated
+    keys then have their full rows compared, so the wide rows are never
+    shuffled as a whole.
+    """
     frames = []
+    keys = ["hydro", "id", "time"]
     for table in ("plpbar", "plpcen", "plplin"):
-        raw = case.raw(table)
-        others = [c for c in raw.columns if c != "src_pos"]
-        frames.append(
-            raw.withColumn("hydro", strip_spaces("Hidro"))
-            .groupBy("hydro", "id", "time")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.count_distinct(F.struct(*others)).alias("variants"),
-                 F.max("src_pos").alias("last_pos"))
-            .where(F.col("n") > 1)
-            .select(F.lit(table).alias("table_name"), "hydro", "id", "time", "n", "variants",
-                    "last_pos"))
+        raw = case.raw(table).withColumn("hydro", strip_spaces("Hidro"))
+        others = [c for c in case.raw(table).columns if c != "src_pos"]
+        repeated = (raw.groupBy(*keys)
+                    .agg(F.count(F.lit(1)).alias("n"), F.max("src_pos").alias("last_pos"))
+                    .where(F.col("n") > 1))
+        versions = (raw.join(repeated.select(*keys), keys, "left_semi")
+                    .groupBy(*keys)
+                    .agg(F.count_distinct(F.struct(*others)).alias("variants")))
+        frames.append(repeated.join(versions, keys, "inner")
+                      .select(F.lit(table).alias("table_name"), *keys, "n", "variants", "last_pos"))
     return _union(frames)
 
 
