@@ -113,3 +113,7 @@ class Case:
         if key not in self._memo:
             self._memo[key] = build()
         return self._memo[key]
+
+    def seed(self, key: str, value: object) -> None:
+        """Fix a derived frame, e.g. a dimension computed on a larger case."""
+        self._memo[key] = value

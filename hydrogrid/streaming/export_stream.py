@@ -6,26 +6,35 @@ micro-batch (``foreachBatch``):
 
 1. the batch's rows are stored under ``<state>/<table>/batch=<id>``, replacing
    that folder, so a replayed batch stores the same rows once;
-2. the export's documents are rebuilt from all stored rows plus the fixed
-   line catalog, and each body is hashed;
-3. documents whose hash changed are rewritten, documents this job wrote
-   before and no longer produces are removed (late or revised rows can move
-   a scenario number, a name or the horizon);
-4. the new (path, hash) listing is stored as ``<state>/_listing/batch=<id>``.
+2. the dimensions every document depends on -- scenario numbers, the
+   horizon, first-seen names, connected generators, resolved lines and their
+   labels -- are recomputed from all stored rows (narrow aggregates) and
+   compared with the previous batch's;
+3. when they are unchanged, only the series of the entities the batch
+   touched are rebuilt, reusing the full-data dimensions; when they changed
+   (a late row moved a scenario number, a name or the horizon), every
+   document is rebuilt;
+4. documents whose body hash differs from the stored listing are written;
+   in a full rebuild, documents this job wrote before and no longer produces
+   are removed;
+5. the dimensions and the new (path, hash) listing are stored under
+   ``<state>/_dims`` and ``<state>/_listing`` for this batch id.
 
 Every step is idempotent, so a restart that replays the last batch converges
-to the same documents. Step 2 re-plans the whole export per batch; documents
-are only written when they change.
+to the same documents.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hydrogrid import schemas
 from hydrogrid.case import Case
+from hydrogrid.operators import dimensions as dims
 from hydrogrid.paths import path_exists
 from hydrogrid.plans.export import scenario_documents
 from hydrogrid.sinks import documents as sink
@@ -34,6 +43,16 @@ from hydrogrid.streaming.ingest import result_stream
 RESULT_TABLES = ("plpbar", "plpcen", "plplin")
 
 
+def _shared_dimensions(full: Case) -> dict[str, DataFrame]:
+    """Full-data dimensions handed to the partial rebuild, by their memo keys."""
+    return {"scenario_numbers": dims.scenario_numbers(full),
+            "time_horizon": dims.time_horizon(full),
+            "bus_names": dims.bus_names(full),
+            "generator_first": dims.generator_first(full),
+            "resolve_lines": dims.resolve_lines(full),
+            "line_endpoint_names": dims.line_endpoint_names(full)}
+
+
 def _stored(spark: SparkSession, state: str, table: str) -> DataFrame:
     path = f"{state}/{table}"
     if path_exists(spark, path):
@@ -41,13 +60,27 @@ def _stored(spark: SparkSession, state: str, table: str) -> DataFrame:
     return spark.createDataFrame([], schemas.INPUTS[table])
 
 
-def _latest_listing(spark: SparkSession, state: str) -> DataFrame:
-    path = f"{state}/_listing"
+def _latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of the greatest ``batch=`` folder under ``path``, or None."""
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "path string, hash string")
-    listing = spark.read.parquet(path)
-    last = listing.agg(F.max("batch")).scalar()
-    return listing.where(F.col("batch") == last).select("path", "hash")
+        return None
+    versions = spark.read.parquet(path)
+    last = versions.agg(F.max("batch")).scalar()
+    return versions.where(F.col("batch") == last).drop("batch")
+
+
+def _dimension_frames(case: Case) -> dict[str, DataFrame]:
+    return {
+        "scenarios": dims.scenario_numbers(case).select("hydro", "scenario"),
+        "horizon": dims.time_horizon(case),
+        "bus_names": dims.bus_names(case),
+        "generators": dims.generator_first(case),
+        "lines": dims.line_endpoint_names(case).select("id", "bus_a", "bus_b", "label"),
+    }
+
+
+def _same(a: DataFrame, b: DataFrame) -> bool:
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
 def refresh_documents(spark: SparkSession, batch: DataFrame, batch_id: int, state: str,
@@ -58,15 +91,45 @@ def refresh_documents(spark: SparkSession, batch: DataFrame, batch_id: int, stat
         (batch.where(F.col("_table") == table).select(*cols)
          .write.mode("overwrite").parquet(f"{state}/{table}/batch={batch_id}"))
     frames = {t: _stored(spark, state, t) for t in RESULT_TABLES}
-    case = Case.from_frames(spark, linesinfo=line_info, **frames)
-    docs = scenario_documents(case).withColumn("hash", F.sha2("body", 256))
-    previous = _latest_listing(spark, state)
-    changed = docs.join(previous, ["path", "hash"], "left_anti").select("path", "body")
-    retired = (previous.join(docs.select("path"), "path", "left_anti")
-               .select("path", F.lit(None).cast("string").alias("body")))
-    sink.write_documents(changed.unionByName(retired), root)
-    (docs.select("path", "hash").write.mode("overwrite")
-     .parquet(f"{state}/_listing/batch={batch_id}"))
+    full = Case.from_frames(spark, linesinfo=line_info, **frames)
+
+    current = _dimension_frames(full)
+    previous = {k: _latest(spark, f"{state}/_dims/{k}") for k in current}
+    unchanged = all(p is not None for p in previous.values()) and \
+        all(_same(current[k], previous[k]) for k in current)
+    listing = _latest(spark, f"{state}/_listing")
+    if listing is None:
+        listing = spark.createDataFrame([], "path string, hash string")
+
+    if unchanged:
+        touched = {t: batch.where(F.col("_table") == t).select(F.col("id").cast("long")).distinct()
+                   for t in RESULT_TABLES}
+        part = Case.from_frames(spark, linesinfo=line_info, **{
+            t: frames[t].join(touched[t], "id", "left_semi") for t in RESULT_TABLES})
+        for key, frame in _shared_dimensions(full).items():
+            part.seed(key, frame)
+        part.seed("connected_generators",
+                  dims.connected_generators(full).join(touched["plpcen"], "id", "left_semi"))
+        docs = scenario_documents(part).withColumn("hash", F.sha2("body", 256))
+        changed = (docs.join(listing, ["path", "hash"], "left_anti")
+                   .select("path", "body", "hash").checkpoint(eager=True))
+        sink.write_documents(changed.select("path", "body"), root)
+        new_listing = (listing.join(changed.select("path"), "path", "left_anti")
+                       .unionByName(changed.select("path", "hash")))
+    else:
+        docs = scenario_documents(full).withColumn("hash", F.sha2("body", 256)) \
+            .checkpoint(eager=True)
+        changed = docs.join(listing, ["path", "hash"], "left_anti").select("path", "body")
+        retired = (listing.join(docs.select("path"), "path", "left_anti")
+                   .select("path", F.lit(None).cast("string").alias("body")))
+        sink.write_documents(changed.unionByName(retired), root)
+        new_listing = docs.select("path", "hash")
+
+    for k, df in current.items():
+        df.write.mode("overwrite").parquet(f"{state}/_dims/{k}/batch={batch_id}")
+    # The listing read above may be this batch's own (a replay): materialise first.
+    new_listing.checkpoint(eager=True).write.mode("overwrite") \
+        .parquet(f"{state}/_listing/batch={batch_id}")
 
 
 def start_export_stream(spark: SparkSession, sources: dict[str, str], line_info_raw: DataFrame,
@@ -75,8 +138,7 @@ def start_export_stream(spark: SparkSession, sources: dict[str, str], line_info_
     """Start the stream; ``sources`` maps plpbar, plpcen and plplin to their landing folders."""
     streams = [result_stream(spark, t, sources[t]).withColumn("_table", F.lit(t))
                for t in RESULT_TABLES]
-    tagged = streams[0].unionByName(streams[1], allowMissingColumns=True) \
-        .unionByName(streams[2], allowMissingColumns=True)
+    tagged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
     line_info = line_info_raw.cache()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
