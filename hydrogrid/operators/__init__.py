@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks over a :class:`hydrogrid.case.Case`."""

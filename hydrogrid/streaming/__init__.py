@@ -1,0 +1 @@
+"""Structured Streaming jobs: ingest, streaming dynamic tables, streaming export."""
