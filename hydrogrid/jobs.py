@@ -105,16 +105,22 @@ def line_endpoint_names(spark: SparkSession, case_dir: str) -> DataFrame:
 
 
 # -- relational model ----------------------------------------------------------
-def bar_dynamic(spark: SparkSession, case_dir: str) -> DataFrame:
-    return relational.bar_dynamic(_case(spark, case_dir))
+def bar_dynamic(spark: SparkSession, case_dir: str, out: str | None = None) -> DataFrame:
+    """Write the table sorted by (hydro, bar_id, time); return it as stored, in that order."""
+    df = _saved(spark, relational.bar_dynamic(_case(spark, case_dir)), "bar_dynamic", out)
+    return df.orderBy("hydro", "bar_id", "time")
 
 
-def cen_dynamic(spark: SparkSession, case_dir: str) -> DataFrame:
-    return relational.cen_dynamic(_case(spark, case_dir))
+def cen_dynamic(spark: SparkSession, case_dir: str, out: str | None = None) -> DataFrame:
+    """Write the table sorted by (hydro, cen_id, time); return it as stored, in that order."""
+    df = _saved(spark, relational.cen_dynamic(_case(spark, case_dir)), "cen_dynamic", out)
+    return df.orderBy("hydro", "cen_id", "time")
 
 
-def lin_dynamic(spark: SparkSession, case_dir: str) -> DataFrame:
-    return relational.lin_dynamic(_case(spark, case_dir))
+def lin_dynamic(spark: SparkSession, case_dir: str, out: str | None = None) -> DataFrame:
+    """Write the table sorted by (hydro, lin_id, time); return it as stored, in that order."""
+    df = _saved(spark, relational.lin_dynamic(_case(spark, case_dir)), "lin_dynamic", out)
+    return df.orderBy("hydro", "lin_id", "time")
 
 
 # -- series --------------------------------------------------------------------
