@@ -9,6 +9,7 @@ row's place in its file.
 
 from __future__ import annotations
 
+import os
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,9 +57,40 @@ def _typed(c: Column, source, target) -> Column:
     return c.try_cast(target)
 
 
+# Footer schemas of local Parquet inputs, keyed by path and the files' sizes and
+# modification times, so that reading the same unchanged case again skips
+# schema inference (a Spark job per read).
+_FOOTER_SCHEMAS: dict[tuple, StructType] = {}
+
+
+def _local_fingerprint(path: str) -> tuple | None:
+    if "://" in path and not path.startswith("file:"):
+        return None
+    local = re.sub(r"^file:/*", "/", path) if path.startswith("file:") else path
+    if os.path.isfile(local):
+        st = os.stat(local)
+        return ((local, st.st_size, st.st_mtime_ns),)
+    if not os.path.isdir(local):
+        return None
+    entries = []
+    for folder, _, names in os.walk(local):
+        for name in names:
+            full = os.path.join(folder, name)
+            st = os.stat(full)
+            entries.append((full, st.st_size, st.st_mtime_ns))
+    return tuple(sorted(entries))
+
+
 def read_parquet_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one study table stored as Parquet, checked and typed."""
-    return conform(spark.read.parquet(path), table)
+    key = (path, _local_fingerprint(path))
+    if key[1] is not None and key in _FOOTER_SCHEMAS:
+        df = spark.read.schema(_FOOTER_SCHEMAS[key]).parquet(path)
+    else:
+        df = spark.read.parquet(path)
+        if key[1] is not None:
+            _FOOTER_SCHEMAS[key] = df.schema
+    return conform(df, table)
 
 
 def read_csv(spark: SparkSession, path: str, names: list[str] | None = None, sep: str = ",",
