@@ -17,6 +17,11 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Coalesce small shuffle partitions up to the advisory size rather than
+    # keeping as many as there are cores; start large inputs with many
+    # shuffle partitions (e.g. input bytes / 128 MiB) and let AQE merge them.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     # Static broadcast decisions use file statistics (catalogs are small files);
