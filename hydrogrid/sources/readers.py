@@ -116,6 +116,12 @@ def read_csv(spark: SparkSession, path: str, names: list[str] | None = None, sep
             .csv(path))
 
 
+def read_semicolon_csv(spark: SparkSession, path: str, names: list[str] | None = None,
+                       encoding: str = "UTF-8") -> DataFrame:
+    """Read a hand-kept catalog: semicolon separated, decimal commas left as text."""
+    return read_csv(spark, path, names, ";", encoding)
+
+
 def with_file_position(df: DataFrame) -> DataFrame:
     """Add ``src_pos``: a bigint that orders rows as they appear in their files.
 

@@ -157,3 +157,8 @@ def test_export_writes_eleven_documents(spark, case, scratch):
     assert bus[1]["marginal_cost"] is None and bus[1]["time"] == 2
     back = {r["path"]: r["body"] for r in read_documents(spark, scratch).collect()}
     assert len(back) == 11
+
+
+def test_catalog_names_can_be_cleaned(case):
+    ids = {r["cen_id"] for r in relational.cen_dynamic(case, clean_catalog_names=True).collect()}
+    assert ids == {201, 202, 203}
