@@ -41,18 +41,18 @@ def load_line_results(spark: SparkSession, case_dir: str, out: str | None = None
 
 
 def load_bus_locations(spark: SparkSession, case_dir: str, out: str | None = None) -> DataFrame:
-    """Save the cleaned, typed table and return it as stored."""
-    return _saved(spark, _case(spark, case_dir).bus_locations, "load_bus_locations", out)
+    """Save the cleaned table and, beside it, its malformed decimals; return the table."""
+    return _saved_with_quarantine(spark, _case(spark, case_dir), "bus_locations", "ubibar", "load_bus_locations", out)
 
 
 def load_generator_info(spark: SparkSession, case_dir: str, out: str | None = None) -> DataFrame:
-    """Save the cleaned, typed table and return it as stored."""
-    return _saved(spark, _case(spark, case_dir).generator_info, "load_generator_info", out)
+    """Save the cleaned table and, beside it, its malformed decimals; return the table."""
+    return _saved_with_quarantine(spark, _case(spark, case_dir), "generator_info", "centralesinfo", "load_generator_info", out)
 
 
 def load_line_info(spark: SparkSession, case_dir: str, out: str | None = None) -> DataFrame:
-    """Save the cleaned, typed table and return it as stored."""
-    return _saved(spark, _case(spark, case_dir).line_info, "load_line_info", out)
+    """Save the cleaned table and, beside it, its malformed decimals; return the table."""
+    return _saved_with_quarantine(spark, _case(spark, case_dir), "line_info", "linesinfo", "load_line_info", out)
 
 
 def load_generator_catalog(spark: SparkSession, case_dir: str) -> DataFrame:
@@ -354,6 +354,14 @@ def series_json_lines(spark: SparkSession, case_dir: str, root: str | None = Non
     return json_lines.read_series_json_lines(spark, case, base)
 
 
+def _saved_with_quarantine(spark: SparkSession, case: Case, attr: str, table: str, name: str,
+                           out: str | None) -> DataFrame:
+    path = out or scratch_path(spark, name)
+    quality.decimal_quarantine(case, (table,)).write.mode("overwrite") \
+        .parquet(f"{path.rstrip('/')}_quarantine")
+    return _saved(spark, getattr(case, attr), name, path)
+
+
 def _saved(spark: SparkSession, df: DataFrame, name: str, out: str | None) -> DataFrame:
     path = out or scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)

@@ -131,10 +131,12 @@ QUARANTINE_COLUMNS = {
 }
 
 
-def decimal_quarantine(case: Case) -> DataFrame:
+def decimal_quarantine(case: Case, tables: tuple[str, ...] | None = None) -> DataFrame:
     """Every malformed decimal-comma value, where it sits and how many rows hold it."""
     frames = []
     for table, (id_col, columns) in QUARANTINE_COLUMNS.items():
+        if tables is not None and table not in tables:
+            continue
         cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw"))
                                     for c in columns])).alias("cell")
         frames.append(
