@@ -132,16 +132,31 @@ def line_series_catalog_names(case: Case) -> DataFrame:
     return _line_series(case, F.col("catalog_name"))
 
 
+# Width, in file positions, of the slices that number a series' rows in parallel.
+POSITION_SLICE = 1 << 20
+
+
 def bus_series_by_position(case: Case) -> DataFrame:
     """Bus series aligned by file position: the y-th row of a bus in a scenario is block y.
 
-    The rows' own ``time`` is ignored and repeated rows count; the window is
-    partitioned by (hydrology, bus), so each task orders one series at a time.
+    The rows' own ``time`` is ignored and repeated rows count. Rows are
+    numbered within slices of ``POSITION_SLICE`` file positions, and each
+    slice's offset is the row count of the same series' earlier slices (a
+    window over per-slice counts), so no series, however many copies it
+    holds, is ordered in a single task.
     """
-    w = Window.partitionBy("Hidro", "id").orderBy("src_pos")
-    ranked = (case.bus_results
-              .select("Hidro", "id", "src_pos", "CMgBar", "DemBarE", "DemBarP", "BarRetP")
-              .withColumn("time", F.row_number().over(w).cast("int")))
+    rows = (case.bus_results
+            .select("Hidro", "id", "src_pos", "CMgBar", "DemBarE", "DemBarP", "BarRetP")
+            .withColumn("slice", F.floor(F.col("src_pos") / F.lit(POSITION_SLICE))))
+    group = ["Hidro", "id", "slice"]
+    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("k"))
+    earlier = (Window.partitionBy("Hidro", "id").orderBy("slice")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(*group, F.coalesce(F.sum("k").over(earlier), F.lit(0)).alias("offset"))
+    within = Window.partitionBy(*group).orderBy("src_pos")
+    ranked = (rows.withColumn("rn", F.row_number().over(within))
+              .join(offsets, group, "inner")
+              .withColumn("time", (F.col("offset") + F.col("rn")).cast("int")))
     return (_with_scenario(case, ranked.where(F.col("time") <= dims.horizon(case)))
             .join(dims.bus_names(case), "id", "inner")
             .select("scenario", "id", "time", "name", F.col("CMgBar").alias("marginal_cost"),
