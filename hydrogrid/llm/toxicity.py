@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrogrid.llm.words import span_hasher, text_slices, word_spans
+from hydrogrid.llm.words import mix, span_hasher, text_slices, word_spans
 
 #: Bytes of a word's beginnings that are features beside the whole word.
 STEMS = (4, 5)
@@ -74,16 +74,34 @@ def _fit(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
     return weights
 
 
-def _select(rows: np.ndarray, features: np.ndarray, y: np.ndarray, most: int) -> np.ndarray:
-    """The features whose share of texts differs most surely between the two classes."""
-    names, which = np.unique(features, return_inverse=True)
-    total = np.bincount(which, minlength=len(names))
-    hits = np.bincount(which, weights=y[rows], minlength=len(names))
+def _arrays(rows: pa.Table) -> Iterator[np.ndarray]:
+    for chunk in rows.column("features").chunks:
+        yield from (np.frombuffer(x.as_buffer(), np.uint32) for x in chunk)
+
+
+def _common(features: np.ndarray, least: int = 3) -> np.ndarray:
+    """The features that stand at least ``least`` times in ``features``, sorted; sorts ``features`` in place."""
+    features.sort()
+    return np.unique(features[least - 1:][features[least - 1:] == features[:max(0, len(features) - least + 1)]])
+
+
+def _slots(names: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The place of each feature in the sorted ``names``, or -1."""
+    if not len(names):
+        return np.full(len(features), -1, np.int32)
+    at = np.minimum(np.searchsorted(names, features), len(names) - 1).astype(np.int32)
+    at[names[at] != features] = -1
+    return at
+
+
+def _select(row: np.ndarray, slot: np.ndarray, y: np.ndarray, names: int, most: int) -> np.ndarray:
+    """The slots whose share of texts differs most surely between the two classes."""
+    total = np.bincount(slot, minlength=names)
+    hits = np.bincount(slot[y[row] > 0], minlength=names)
     share = y.mean()
     score = np.abs(hits - share * total) / np.sqrt(total * share * (1 - share) + 1)
-    score[total < 3] = 0
     best = np.argsort(-score, kind="stable")[:most]
-    return np.sort(names[best[score[best] > 2]])
+    return np.sort(best[score[best] > 2])
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = ("quality", "toxic"),
@@ -101,14 +119,19 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = ("
         .dropDuplicates(["label_id"]).orderBy(F.xxhash64(F.lit(seed), "label_id"), "label_id").limit(most_rows)
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")) \
         .join(F.broadcast(sample), F.col("id") == F.col("label_id")).select("id", "labels", "text") \
-        .mapInArrow(_feature_sets, "id bigint, labels array<int>, features binary").toArrow().sort_by("id")
-    sets = [np.frombuffer(x, np.uint32) for x in rows.column("features").to_pylist()]
-    values = np.array(rows.column("labels").to_pylist(), np.float64).reshape(len(sets), len(categories))
-    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    features = np.concatenate([np.zeros(0, np.uint32), *sets])
-    fold = np.random.default_rng(seed).integers(0, folds, len(sets))
-
-    chain, earlier = [], np.zeros((len(sets), 0), np.float32)
+        .mapInArrow(_feature_sets, "id bigint, labels array<int>, features binary").toArrow()
+    values = np.array(rows.column("labels").to_pylist(), np.float64).reshape(len(rows), len(categories))
+    fold = mix(np.array(rows.column("id").to_pylist(), np.int64).view(np.uint64) + np.uint64(seed)) % np.uint64(folds)
+    names = _common(np.concatenate([np.zeros(0, np.uint32), *_arrays(rows)]))
+    row, slot = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    for k, features in enumerate(_arrays(rows)):
+        found = _slots(names, features)
+        slot.append(found[found >= 0])
+        row.append(np.full(len(slot[-1]), k, np.int32))
+    del rows
+    row, slot = np.concatenate(row), np.concatenate(slot)
+
+    chain, earlier = [], np.zeros((len(values), 0), np.float32)
     for k, category in enumerate(categories):
         y = values[:, k]
         if not len(y) or y.min() == y.max():
@@ -116,11 +139,12 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = ("
             chain.append(Link(category, np.zeros(0, np.uint32), np.zeros(0), np.zeros(k), constant))
             earlier = np.column_stack([earlier, np.full(len(y), float(constant > 0), np.float32)])
             continue
-        chosen = _select(row, features, y, most_features)
-        slot = np.searchsorted(chosen, features)
-        hit = (slot < len(chosen)) & (chosen[np.minimum(slot, len(chosen) - 1)] == features) if len(chosen) else slot < 0
+        chosen = _select(row, slot, y, len(names), most_features)
+        column = np.full(len(names), -1, np.int32)
+        column[chosen] = np.arange(len(chosen))
+        column = column[slot]
         x = np.zeros((len(y), len(chosen) + k + 1), np.float32)
-        x[row[hit], slot[hit]] = 1
+        x[row[column >= 0], column[column >= 0]] = 1
         x[:, len(chosen):-1] = earlier
         x[:, -1] = 1
         unseen = np.full(len(y), y.mean())
@@ -129,7 +153,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = ("
             if held.any() and len(set(y[~held])) == 2:
                 unseen[held] = 1 / (1 + np.exp(-np.clip(x[held] @ _fit(x[~held], y[~held], penalty), -30, 30)))
         weights = _fit(x, y, penalty)
-        chain.append(Link(category, chosen, weights[:len(chosen)], weights[len(chosen):-1], float(weights[-1])))
+        chain.append(Link(category, names[chosen], weights[:len(chosen)], weights[len(chosen):-1], float(weights[-1])))
         earlier = np.column_stack([earlier, unseen.astype(np.float32)])
     return chain
 
@@ -149,9 +173,8 @@ def _probabilities(chain: Sequence[Link]):
                 row, feature = _features(data, offsets)
                 near = likely[feature >> np.uint32(32 - _SLOTS)]
                 row, feature = row[near], feature[near]
-                slot = np.searchsorted(known, feature)
-                hit = known[np.minimum(slot, len(known) - 1)] == feature if len(known) else slot < 0
-                pairs = np.unique(row[hit] * (len(known) + 1) + slot[hit])
+                slot = _slots(known, feature)
+                pairs = np.unique(row[slot >= 0] * (len(known) + 1) + slot[slot >= 0])
                 row, slot = np.divmod(pairs, len(known) + 1)
                 found = np.zeros((count, len(chain)))
                 for k, link in enumerate(chain):
