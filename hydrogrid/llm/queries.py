@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrogrid.llm import byte_bpe, mixing, near_duplicates, repeated_lines, toxicity
+from hydrogrid.llm import byte_bpe, main_text, mixing, near_duplicates, neighbours, repeated_lines, secrets, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of all sources takes."""
     return mixing.mix_plan(_table(spark, folder, "documents")) \
         .select("doc_id", "size", "source_size", "target", "taken", "source", "passes", "parts")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the three base kinds, a digest of their spans, and all spans."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    base = ("assign", "access", "hex")
+    of = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *[F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in base],
+                        F.sha2(secrets.listed(of(*base)).cast("binary"), 256).alias("base_sha256"),
+                        secrets.listed(F.col("secrets")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product for every twentieth id."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), "id % 20 = 0")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return main_text.main_texts(_table(spark, folder, "pages").select("page_id", "url", "html")) \
+        .withColumn("n_chars", F.char_length("text").cast("bigint"))

@@ -64,8 +64,8 @@ def _fit(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
     weights, ridge = np.zeros(x.shape[1], np.float64), np.full(x.shape[1], penalty)
     ridge[-1] = 1e-6
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - y) + ridge * weights
+        p = 1 / (1 + np.exp(-np.clip(x @ weights.astype(x.dtype), -30, 30)))
+        slope = x.T @ (p - y).astype(x.dtype) + ridge * weights
         curve = (x * (p * (1 - p)).astype(x.dtype)[:, None]).T @ x + np.diag(ridge)
         step = np.linalg.solve(curve.astype(np.float64), slope)
         weights -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
@@ -94,11 +94,8 @@ def _slots(names: np.ndarray, features: np.ndarray) -> np.ndarray:
     return at
 
 
-def _select(row: np.ndarray, slot: np.ndarray, y: np.ndarray, names: int, most: int) -> np.ndarray:
-    """The slots whose share of texts differs most surely between the two classes."""
-    total = np.bincount(slot, minlength=names)
-    hits = np.bincount(slot[y[row] > 0], minlength=names)
-    share = y.mean()
+def _select(total: np.ndarray, hits: np.ndarray, share: float, most: int) -> np.ndarray:
+    """The features whose share of texts differs most surely from ``share``, that of the whole class."""
     score = np.abs(hits - share * total) / np.sqrt(total * share * (1 - share) + 1)
     best = np.argsort(-score, kind="stable")[:most]
     return np.sort(best[score[best] > 2])
@@ -123,13 +120,10 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = ("
     values = np.array(rows.column("labels").to_pylist(), np.float64).reshape(len(rows), len(categories))
     fold = mix(np.array(rows.column("id").to_pylist(), np.int64).view(np.uint64) + np.uint64(seed)) % np.uint64(folds)
     names = _common(np.concatenate([np.zeros(0, np.uint32), *_arrays(rows)]))
-    row, slot = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
-    for k, features in enumerate(_arrays(rows)):
+    counts = np.zeros((len(categories) + 1, len(names)), np.int32)
+    for labelled, features in zip(values, _arrays(rows)):
         found = _slots(names, features)
-        slot.append(found[found >= 0])
-        row.append(np.full(len(slot[-1]), k, np.int32))
-    del rows
-    row, slot = np.concatenate(row), np.concatenate(slot)
+        counts[np.ix_(np.append(True, labelled > 0), found[found >= 0])] += 1
 
     chain, earlier = [], np.zeros((len(values), 0), np.float32)
     for k, category in enumerate(categories):
@@ -139,22 +133,23 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = ("
             chain.append(Link(category, np.zeros(0, np.uint32), np.zeros(0), np.zeros(k), constant))
             earlier = np.column_stack([earlier, np.full(len(y), float(constant > 0), np.float32)])
             continue
-        chosen = _select(row, slot, y, len(names), most_features)
-        column = np.full(len(names), -1, np.int32)
-        column[chosen] = np.arange(len(chosen))
-        column = column[slot]
+        chosen = names[_select(counts[0], counts[k + 1], y.mean(), most_features)]
         x = np.zeros((len(y), len(chosen) + k + 1), np.float32)
-        x[row[column >= 0], column[column >= 0]] = 1
+        for number, features in enumerate(_arrays(rows)):
+            found = _slots(chosen, features)
+            x[number, found[found >= 0]] = 1
         x[:, len(chosen):-1] = earlier
         x[:, -1] = 1
         unseen = np.full(len(y), y.mean())
         for f in range(folds if k + 1 < len(categories) else 0):
             held = fold == f
             if held.any() and len(set(y[~held])) == 2:
-                unseen[held] = 1 / (1 + np.exp(-np.clip(x[held] @ _fit(x[~held], y[~held], penalty), -30, 30)))
+                unseen[held] = 1 / (1 + np.exp(-np.clip(x[held] @ _fit(x[~held], y[~held], penalty).astype(x.dtype), -30, 30)))
         weights = _fit(x, y, penalty)
-        chain.append(Link(category, names[chosen], weights[:len(chosen)], weights[len(chosen):-1], float(weights[-1])))
+        chain.append(Link(category, chosen, weights[:len(chosen)], weights[len(chosen):-1], float(weights[-1])))
         earlier = np.column_stack([earlier, unseen.astype(np.float32)])
+    del rows
+    pa.default_memory_pool().release_unused()
     return chain
 
 
