@@ -100,7 +100,7 @@ def later_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .join(last, [*_DOC, "last"]).withColumn("place", F.struct("id", "key", "pos"))
         interval = ["length", "rank", "last_rank"]
         first = named.groupBy(*interval).agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-        copies = named.join(first, interval).where("place > first").select(*_DOC, "pos", "length")
+        copies = named.join(first, interval).where("place > first").select(*_DOC, "pos", "length").checkpoint()
         later = copies if later is None else later.union(copies)
         if passages.where(F.col("length") >= 2 * size).isEmpty():
             break

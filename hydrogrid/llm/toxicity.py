@@ -119,7 +119,9 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = ("
         .mapInArrow(_feature_sets, "id bigint, labels array<int>, features binary").toArrow()
     values = np.array(rows.column("labels").to_pylist(), np.float64).reshape(len(rows), len(categories))
     fold = mix(np.array(rows.column("id").to_pylist(), np.int64).view(np.uint64) + np.uint64(seed)) % np.uint64(folds)
-    names = _common(np.concatenate([np.zeros(0, np.uint32), *_arrays(rows)]))
+    # Features are compared a sixteenth at a time, which keeps the driver's memory near that of the sample.
+    names = np.concatenate([_common(np.concatenate([np.zeros(0, np.uint32), *[x[slice(*np.searchsorted(x, part))] for x in _arrays(rows)]]))
+                            for part in ((np.uint64(k << 28), np.uint64(k + 1 << 28)) for k in range(16))])
     counts = np.zeros((len(categories) + 1, len(names)), np.int32)
     for labelled, features in zip(values, _arrays(rows)):
         found = _slots(names, features)
