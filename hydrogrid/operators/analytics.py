@@ -24,6 +24,8 @@ PERCENTILE_ACCURACY = 10000
 # Sums that feed a ranking are taken in fixed point, so that they do not depend
 # on the order in which partial sums meet: equal inputs then tie exactly.
 EXACT = "decimal(38,10)"
+# Squares of small differences need more decimals.
+EXACT_SQUARES = "decimal(38,20)"
 
 
 def exact_sum(c) -> F.Column:
@@ -198,8 +200,7 @@ def bus_price_spread(case: Case) -> DataFrame:
 
 def _scenario_rows(case: Case, label: str) -> DataFrame:
     """bus_series rows of the hydrology whose cleaned label equals clean(label)."""
-    wanted = dims.scenario_numbers(case).where(F.col("hydro") == strip_spaces(F.lit(label)))
-    return ser.bus_series(case).join(wanted.select("scenario", "hydro"), "scenario", "inner")
+    return ser.bus_series(case, label)
 
 
 def scenario_slice(case: Case, label: str) -> DataFrame:
@@ -282,7 +283,7 @@ def scenario_distances(case: Case) -> DataFrame:
     diff = F.col("marginal_cost") - F.col("mean_cost")
     return (_costed(case).join(means, ["id", "time"], "inner")
             .groupBy("scenario")
-            .agg(F.sqrt(exact_sum(diff * diff).cast("double")).alias("distance"),
+            .agg(F.sqrt(F.sum((diff * diff).cast(EXACT_SQUARES)).cast("double")).alias("distance"),
                  F.count(F.lit(1)).alias("cells")))
 
 

@@ -5,12 +5,14 @@ cells. Clusters come from Lloyd's k-means run as DataFrame joins: every
 round joins the cost cells with the k centroids on (bus, block) -- k rows per
 cell, k being a small constant -- sums squared differences per (scenario,
 centroid), assigns each scenario to its nearest centroid, and averages the
-members' costs per cell to move the centroids. Only the assignment (one row
-per hydrology) is compared between rounds. Distances use the cells that a
-scenario and a centroid share, so gapped series do not need filling.
+members' costs per cell to move the centroids. Rounds end when an assignment
+comes up again; a digest of it is all that is compared. A distance is the root
+of the mean squared difference over the cells that a scenario and a centroid
+share, so gapped series need no filling and are not favoured.
 
 Initial centroids are chosen deterministically by farthest-point seeding,
-starting from the hydrology closest to the all-hydrology mean. Each cluster's
+starting from the hydrology closest to the all-hydrology mean; a hydrology
+that shares no cell with any centroid is farthest. Each cluster's
 representative is its member closest to the centroid (ties: the smaller
 scenario number).
 """
@@ -36,7 +38,7 @@ def _distances(cells: DataFrame, centroids: DataFrame) -> DataFrame:
     """(scenario, cluster, distance) over the cells both hold."""
     return (cells.join(centroids, ["id", "time"], "inner")
             .groupBy("scenario", "cluster")
-            .agg(F.sqrt(F.sum(F.pow(F.col("cost") - F.col("center"), 2))).alias("distance")))
+            .agg(F.sqrt(F.avg(F.pow(F.col("cost") - F.col("center"), 2))).alias("distance")))
 
 
 def _nearest(dist: DataFrame) -> DataFrame:
@@ -45,14 +47,17 @@ def _nearest(dist: DataFrame) -> DataFrame:
             .select("scenario", "cluster", "distance"))
 
 
-def scenario_clusters(case: Case, k: int = 3, max_rounds: int = 20) -> DataFrame:
-    """scenario, hydro, cluster, distance to its centroid, representative scenario of the cluster."""
+def scenario_clusters(case: Case, k: int = 3) -> DataFrame:
+    """scenario, hydro, cluster, distance to its centroid, representative scenario of the cluster.
+
+    Every hydrology has a row; one without costs, or with none where any centroid has some,
+    has a null cluster.
+    """
     spark = case.spark
     ensure_checkpoint_dir(spark)
     cells = _cells(case).checkpoint(eager=True)
     scenarios = cells.select("scenario").distinct()
-    h = scenarios.count()
-    k = max(1, min(k, h))
+    k = max(1, min(k, scenarios.count()))
 
     def centroid_of(members: DataFrame, cluster: int) -> DataFrame:
         return (cells.join(members, "scenario", "left_semi").groupBy("id", "time")
@@ -61,21 +66,18 @@ def scenario_clusters(case: Case, k: int = 3, max_rounds: int = 20) -> DataFrame
     seed = analytics.representative_scenario(case).select("scenario")
     centroids = centroid_of(seed, 0).checkpoint(eager=True)
     for c in range(1, k):
-        near = _nearest(_distances(cells, centroids))
-        far = near.orderBy(F.col("distance").desc(), F.col("scenario").asc()).limit(1)
+        near = scenarios.join(_nearest(_distances(cells, centroids)), "scenario", "left")
+        far = near.orderBy(F.col("distance").desc_nulls_first(), F.col("scenario").asc()).limit(1)
         centroids = centroids.unionByName(centroid_of(far.select("scenario"), c)) \
             .checkpoint(eager=True)
 
-    assignment = None
-    for _ in range(max_rounds):
-        new = _nearest(_distances(cells, centroids)).checkpoint(eager=True)
-        if assignment is not None:
-            moved = (new.alias("n").join(assignment.alias("o"), "scenario")
-                     .where(F.col("n.cluster") != F.col("o.cluster")).limit(1).count())
-            if moved == 0:
-                assignment = new
-                break
-        assignment = new
+    seen = set()
+    while True:
+        assignment = _nearest(_distances(cells, centroids)).checkpoint(eager=True)
+        digest = assignment.agg(F.sum(F.xxhash64("scenario", "cluster").cast("decimal(38,0)"))).first()[0]
+        if digest in seen:
+            break
+        seen.add(digest)
         centroids = (cells.join(assignment.select("scenario", "cluster"), "scenario")
                      .groupBy("cluster", "id", "time").agg(F.avg("cost").alias("center"))
                      .checkpoint(eager=True))
@@ -85,7 +87,7 @@ def scenario_clusters(case: Case, k: int = 3, max_rounds: int = 20) -> DataFrame
     w = Window.partitionBy("cluster").orderBy("distance", "scenario")
     reps = (final.withColumn("r", F.row_number().over(w)).where(F.col("r") == 1)
             .select("cluster", F.col("scenario").alias("representative")))
-    return (final.join(reps, "cluster")
-            .join(dims.scenario_numbers(case).select("scenario", "hydro"), "scenario")
+    return (dims.scenario_numbers(case).select("scenario", "hydro")
+            .join(final.join(reps, "cluster"), "scenario", "left")
             .select("scenario", "hydro", F.col("cluster").cast("int"), "distance",
                     "representative"))

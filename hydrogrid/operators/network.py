@@ -15,6 +15,8 @@ round, never the whole history.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,14 +48,14 @@ def network_edges(case: Case) -> DataFrame:
     return fwd.unionByName(rev).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(vertex, component) with component = least vertex id of its connected component.
 
     ``vertices`` has column ``vertex``; ``edges`` has ``src``, ``dst`` in both directions.
     """
     labels = _checkpoint(vertices.select("vertex", F.col("vertex").alias("label")))
     total = labels.agg(F.sum("label")).first()[0]
-    for _ in range(max_rounds):
+    while True:
         nbr = (edges.join(labels.select(F.col("vertex").alias("dst"), F.col("label").alias("l")),
                           "dst")
                .groupBy(F.col("src").alias("vertex")).agg(F.min("l").alias("m")))
@@ -96,14 +98,14 @@ def bus_degree(case: Case) -> DataFrame:
                     F.coalesce("neighbors", F.lit(0)).cast("long").alias("neighbors")))
 
 
-def hop_distance(case: Case, source: int, max_rounds: int = 100000) -> DataFrame:
+def hop_distance(case: Case, source: int) -> DataFrame:
     """bus_id, hops: least number of lines from ``source`` to every reachable bus."""
     edges = network_edges(case)
     src = F.lit(source).cast("long")
     visited = _checkpoint(network_buses(case).where(F.col("bus_id") == src)
                           .select("bus_id", F.lit(0).alias("hops")))
     frontier = visited
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         nxt = (frontier.join(edges, frontier["bus_id"] == edges["src"])
                .select(F.col("dst").alias("bus_id")).distinct()
                .join(visited, "bus_id", "left_anti")

@@ -56,7 +56,8 @@ def _block_findings(case: Case, rows: DataFrame, entity: str) -> list[DataFrame]
     present = (counts.groupBy("scenario", "id")
                .agg(F.collect_set("block").alias("times")))
     gaps = present.select("scenario", "id", F.explode(F.array_except(
-        F.sequence(F.lit(1), t), F.col("times"))).alias("time"))
+        F.sequence(F.lit(1), t), F.col("times"))).alias("time")) \
+        .where((F.col("time") >= 1) & (F.col("time") <= t))
     return [_finding(gaps, "missing_block", entity, F.col("scenario"), F.col("time")),
             _finding(repeated, "repeated_block", entity, F.col("scenario"), F.col("time"),
                      F.col("n"))]

@@ -9,11 +9,9 @@ Rules shared by the three series:
   so de-duplication is one shuffle on the full key and never a sort;
 * names and attributes come from small dimensions joined by id.
 
-The scenario number is attached (a broadcast of the H-row dimension) before
-de-duplicating, so every series leaves hash-partitioned by
-(scenario, id, time): joins and aggregates on that key downstream, such as
-bus costs and generation per bus and block, reuse that partitioning instead
-of shuffling the series again.
+The scenario number is attached after de-duplicating by (label, id, time). By
+then the H-row dimension has been measured and is broadcast, so result rows are
+never shuffled on the hydrology label alone, of which there are only H.
 """
 
 from __future__ import annotations
@@ -22,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrogrid.case import Case
+from hydrogrid.functions import strip_spaces
 from hydrogrid.operators import dimensions as dims
 
 BUS_SERIES_COLUMNS = ["scenario", "id", "time", "name", "marginal_cost", "value", "DemBarE",
@@ -52,18 +51,25 @@ def _with_scenario(case: Case, df: DataFrame) -> DataFrame:
     return df.join(scen, "Hidro", "inner")
 
 
-def bus_series(case: Case) -> DataFrame:
-    """Per scenario, bus and block 1..T: name, marginal cost (twice), demand, withdrawals."""
+def bus_series(case: Case, label: str | None = None) -> DataFrame:
+    """Per scenario, bus and block 1..T: name, marginal cost (twice), demand, withdrawals.
+
+    With ``label``, only of the hydrology with that label (spaces ignored), whose
+    rows are picked before anything is shuffled.
+    """
     def build():
-        facts = _with_scenario(case, within_horizon(case, case.bus_results.select(
-            "Hidro", "id", "time", "src_pos", "CMgBar", "DemBarE", "DemBarP", "BarRetP")))
-        latest = latest_rows(facts, ["scenario", "id", "time"],
-                             ["CMgBar", "DemBarE", "DemBarP", "BarRetP"])
+        rows = case.bus_results
+        if label is not None:
+            rows = rows.where(F.col("Hidro") == strip_spaces(F.lit(label)))
+        facts = within_horizon(case, rows.select(
+            "Hidro", "id", "time", "src_pos", "CMgBar", "DemBarE", "DemBarP", "BarRetP"))
+        latest = _with_scenario(case, latest_rows(facts, ["Hidro", "id", "time"],
+                                                  ["CMgBar", "DemBarE", "DemBarP", "BarRetP"]))
         return (latest.join(dims.bus_names(case), "id", "inner")
                 .select("scenario", "id", "time", "name",
                         F.col("CMgBar").alias("marginal_cost"), F.col("CMgBar").alias("value"),
                         "DemBarE", "DemBarP", "BarRetP"))
-    return case.memo("bus_series", build)
+    return case.memo("bus_series", build) if label is None else build()
 
 
 def absent_generator_series(case: Case) -> DataFrame:
@@ -93,9 +99,10 @@ def generator_series(case: Case) -> DataFrame:
     """
     def build():
         gens = dims.connected_generators(case).select("id", "bus_id", "name")
-        facts = _with_scenario(case, within_horizon(case, case.generator_results.select(
-            "Hidro", "id", "time", "src_pos", "CenPgen", "CenCVar", "CenQgen")))
-        latest = latest_rows(facts, ["scenario", "id", "time"], ["CenPgen", "CenCVar", "CenQgen"])
+        facts = within_horizon(case, case.generator_results.select(
+            "Hidro", "id", "time", "src_pos", "CenPgen", "CenCVar", "CenQgen"))
+        latest = _with_scenario(case, latest_rows(facts, ["Hidro", "id", "time"],
+                                                  ["CenPgen", "CenCVar", "CenQgen"]))
         present = (latest.join(gens, "id", "inner")
                    .select("scenario", "id", "time", "bus_id", "name", "CenPgen",
                            F.col("CenPgen").alias("value"), "CenCVar", "CenQgen"))
@@ -104,7 +111,7 @@ def generator_series(case: Case) -> DataFrame:
                   .select("scenario", "id",
                           F.explode(F.sequence(F.lit(1), dims.horizon(case))).alias("time"),
                           "bus_id", "name")
-                  .where(F.col("time") >= 1)
+                  .where((F.col("time") >= 1) & (F.col("time") <= dims.horizon(case)))
                   .select("scenario", "id", "time", "bus_id", "name", zero.alias("CenPgen"),
                           zero.alias("value"), zero.alias("CenCVar"), zero.alias("CenQgen")))
         return present.unionByName(filled)
@@ -114,9 +121,9 @@ def generator_series(case: Case) -> DataFrame:
 def _line_series(case: Case, name: Column) -> DataFrame:
     lines = (dims.resolve_lines(case).select("id", "bus_a", "bus_b", F.col("name").alias("catalog_name"))
              .join(dims.line_endpoint_names(case).select("id", "label"), "id", "left"))
-    facts = _with_scenario(case, within_horizon(case, case.line_results.select(
-        "Hidro", "id", "time", "src_pos", "LinFluP", "capacity")))
-    latest = latest_rows(facts, ["scenario", "id", "time"], ["LinFluP", "capacity"])
+    facts = within_horizon(case, case.line_results.select(
+        "Hidro", "id", "time", "src_pos", "LinFluP", "capacity"))
+    latest = _with_scenario(case, latest_rows(facts, ["Hidro", "id", "time"], ["LinFluP", "capacity"]))
     return (latest.join(lines, "id", "inner")
             .select("scenario", "id", "time", name.alias("name"), "bus_a", "bus_b",
                     F.col("LinFluP").alias("flow"), F.col("LinFluP").alias("value"), "capacity"))

@@ -3,7 +3,7 @@ WITH cells AS (SELECT scenario, id, time, marginal_cost AS cost
                FROM bus_series WHERE marginal_cost IS NOT NULL),
 means AS (SELECT id, time, CAST(avg(CAST(cost AS DECIMAL(38, 10))) AS DOUBLE) AS mean_cost FROM cells GROUP BY 1, 2),
 dist AS (SELECT c.scenario,
-                sqrt(CAST(sum(CAST((c.cost - m.mean_cost) * (c.cost - m.mean_cost) AS DECIMAL(38, 10))) AS DOUBLE)) AS distance,
+                sqrt(CAST(sum(CAST((c.cost - m.mean_cost) * (c.cost - m.mean_cost) AS DECIMAL(38, 20))) AS DOUBLE)) AS distance,
                 count(*) AS cells
          FROM cells c JOIN means m USING (id, time) GROUP BY 1),
 scen AS (SELECT replace(Hidro, ' ', '') AS hydro,

@@ -17,11 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrogrid import schemas
 from hydrogrid.paths import path_exists
 from hydrogrid.session import ensure_checkpoint_dir
 from hydrogrid.sources import load_bus_results, load_generator_results
 
 KEYS = ["hydro", "id", "time"]
+#: A merge writes at most this many files for each hydrology that it touches.
+FILES_PER_HYDROLOGY = 4
 BUS_COLUMNS = ["TipoEtapa", "BarName", "CMgBar", "DemBarP", "DemBarE", "PerBarP", "PerBarE",
                "BarRetP", "BarRetE"]
 GENERATOR_COLUMNS = ["CenName", "tipo", "bus_id", "BarName", "CenQgen", "CenPgen", "CenCVar"]
@@ -46,7 +49,7 @@ def merge_delivery(spark: SparkSession, table: str, delivery: DataFrame,
     rows = delivery.select(*KEYS, *columns, "src_pos")
     if path_exists(spark, table):
         touched = rows.select("hydro").distinct()
-        old = spark.read.parquet(table).join(touched, "hydro", "left_semi") \
+        old = spark.read.schema(rows.schema).parquet(table).join(touched, "hydro", "left_semi") \
             .select(*KEYS, *columns, "src_pos")
         rows = old.unionByName(rows)
     latest = (rows.groupBy(*KEYS)
@@ -54,9 +57,13 @@ def merge_delivery(spark: SparkSession, table: str, delivery: DataFrame,
                    F.max("src_pos").alias("src_pos")))
     # Cut the lineage back to the target so that it can be overwritten.
     merged = latest.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spread = merged.repartition("hydro", F.pmod(F.xxhash64("id"), F.lit(FILES_PER_HYDROLOGY)))
+    (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("hydro").parquet(table))
 
 
 def read_table(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(table).select(*KEYS, *columns, "src_pos")
+    """The stored table; ``columns`` names those of its layout. Labels stay text, also when they look like numbers."""
+    types = {f.name: f.dataType.simpleString() for name in ("plpbar", "plpcen") for f in schemas.INPUTS[name].fields}
+    layout = ["hydro string", *[f"{c} {types[c]}" for c in ("id", "time", *columns, "src_pos")]]
+    return spark.read.schema(", ".join(layout)).parquet(table).select(*KEYS, *columns, "src_pos")

@@ -57,6 +57,8 @@ INPUTS: dict[str, StructType] = {
 }
 
 # Tables whose column set must match exactly; the key catalogs are selected by name.
+# Result tables, written by the model: a malformed number there is an error.
+RESULTS = {"plpbar", "plpcen", "plplin"}
 EXACT_COLUMNS = {"plpbar", "plpcen", "plplin", "ubibar", "centralesinfo", "linesinfo"}
 
 # Separator of each table when stored as CSV by the model or by hand.

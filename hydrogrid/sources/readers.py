@@ -44,10 +44,20 @@ def conform(df: DataFrame, table: str) -> DataFrame:
             [(f.name, f.dataType) for f in declared.fields]:
         return df
     source = {f.name: f.dataType for f in schema.fields}
-    return df.select(*[_typed(F.col(f.name), source[f.name], f.dataType).alias(f.name)
+    typed = _strictly_typed if table in schemas.RESULTS else _typed
+    return df.select(*[typed(F.col(f.name), source[f.name], f.dataType).alias(f.name)
                        for f in schemas.INPUTS[table].fields])
 
 
+def _strictly_typed(c: Column, source, target) -> Column:
+    """As :func:`_typed`, but text that is no number fails the job; only blank text is null."""
+    typed = _typed(c, source, target)
+    if not isinstance(source, StringType) or isinstance(target, StringType):
+        return typed
+    message = F.concat(F.lit("result value is not a number: "), c)
+    return F.when(typed.isNull() & (F.trim(c) != ""), F.raise_error(message).cast(target)).otherwise(typed)
+
+
 def _typed(c: Column, source, target) -> Column:
     if source == target:
         return c

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from hydrogrid import schemas
 from hydrogrid.sources import SchemaMismatch, conform
 
 
@@ -28,3 +29,15 @@ def test_text_integers_truncate(spark):
     df = spark.createDataFrame([("7",), ("7.0",), ("  8 ",), ("x",)], "cen_id string") \
         .withColumn("cen_name", F.lit("n"))
     assert [r[0] for r in conform(df, "centrales").collect()] == [7, 7, 8, None]
+
+
+def test_malformed_result_values_fail(spark):
+    # Made-up result rows as text: a decimal comma must not turn into null unnoticed.
+    names = schemas.INPUTS["plpbar"].fieldNames()
+    row = {**dict.fromkeys(names, "1"), "CMgBar": "12.5", "DemBarP": " "}
+    text = ", ".join(f"{n} string" for n in names)
+    read = lambda **change: conform(spark.createDataFrame([tuple({**row, **change}.values())], text), "plpbar").first()
+    assert (read()["CMgBar"], read()["DemBarP"]) == (12.5, None)
+    for change in ({"CMgBar": "12;5"}, {"time": "x2"}):
+        with pytest.raises(Exception, match="result value is not a number"):
+            read(**change)

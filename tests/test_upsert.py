@@ -1,5 +1,7 @@
 """Merging deliveries keeps the latest row per key, and replays change nothing."""
 
+from pathlib import Path
+
 from hydrogrid.plans import upsert
 
 RAW = ("Hidro string, time int, TipoEtapa string, id bigint, BarName string, CMgBar double, "
@@ -30,3 +32,15 @@ def test_latest_row_wins_and_replay_is_idempotent(spark, scratch):
     again = {(r["hydro"], r["id"], r["time"]): (r["CMgBar"], r["DemBarP"], r["src_pos"])
              for r in upsert.read_table(spark, table, upsert.BUS_COLUMNS).collect()}
     assert again == expected
+
+
+def test_labels_that_look_like_numbers_stay_text(spark, scratch):
+    table = f"{scratch}/numbers"
+    # Made-up labels: '007' and '7' are two hydrologies.
+    data = [(label, 1, "B1", bus, "Bus", 10.0, 1.0, 1.0, 0.0, 0.0, 0.0, 0.0, pos)
+            for pos, (label, bus) in enumerate((h, b) for h in ("007", "7") for b in range(40))]
+    for _ in range(2):
+        upsert.merge_delivery(spark, table, _rows(spark, data), upsert.BUS_COLUMNS)
+    stored = upsert.read_table(spark, table, upsert.BUS_COLUMNS)
+    assert sorted((r["hydro"], r["id"]) for r in stored.collect()) == sorted((d[0], d[3]) for d in data)
+    assert len(list(Path(table).glob("hydro=7/*.parquet"))) <= upsert.FILES_PER_HYDROLOGY
