@@ -8,7 +8,6 @@ trigram is searched for in all texts. Index, postings and search are built-in fu
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
