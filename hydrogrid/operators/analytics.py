@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrogrid.case import Case
-from hydrogrid.functions import strip_spaces
 from hydrogrid.operators import dimensions as dims
 from hydrogrid.operators import series as ser
 
