@@ -4,8 +4,12 @@ Vectors are lengthened by one dimension so that the largest inner product is the
 and rotated at random, so that the distance over the first dimensions estimates the whole. Lists
 of near vectors are stored in blocks of bounded size, dimension by dimension. A query scans the
 blocks of its nearest lists a few dimensions at a time and abandons a candidate as soon as a
-hypothesis test on the partial distance says that it can't be among the nearest of that block.
-What remains is scored on the original vectors.
+hypothesis test on the partial distance says that it can't be among the nearest. What remains is
+scored on the original vectors.
+
+Lists are probed in waves, each four times as long as the one before. The k-th best score of a wave
+is the limit of the next, whose blocks return only what reaches it. So a query gathers a few times k
+rows a wave, not k rows from every list that it probes.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from hydrogrid.session import ensure_checkpoint_dir
 _STEP = 16
 #: Width of the test: greater means fewer wrong abandonments and more work.
 _EPSILON = 2.1
+#: Lists that a query probes in the first wave; every later wave ends at this many times as many.
+_FIRST_WAVE, _WAVE_GROWTH = 2, 4
 
 
 @dataclass(frozen=True)
@@ -105,14 +111,14 @@ def _vectors(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _assign(index: Index, queries: bool):
-    """Each vector's nearest list, or for queries all lists to probe."""
+    """Each vector's nearest list, or for queries all lists to probe, nearest first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(k, 2048) for k in range(0, len(batch), 2048)):
                 vectors = _vectors(part)
                 apart = _distances((index.place_queries if queries else index.place)(vectors), index.centres)
                 count = min(index.probes if queries else 1, len(index.centres))
-                lists = np.argpartition(apart, count - 1, axis=1)[:, :count].astype(np.int32)
+                lists = np.argsort(apart, axis=1)[:, :count].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), part.column("vector"),
                      pa.ListArray.from_arrays(np.arange(0, lists.size + 1, count, dtype=np.int32), lists.ravel())],
@@ -120,13 +126,14 @@ def _assign(index: Index, queries: bool):
     return run
 
 
-def _scan(query: np.ndarray, columns: np.ndarray, k: int) -> np.ndarray:
-    """Candidates (columns of ``columns``) that may be among the ``k`` nearest of this block."""
+def _scan(query: np.ndarray, columns: np.ndarray, k: int, limit: float) -> np.ndarray:
+    """Candidates (columns of ``columns``) that may be among the ``k`` nearest of this block and within ``limit``."""
     size, count = columns.shape
-    if count <= 2 * k:
+    if count > 2 * k:
+        seed = ((columns[:, :2 * k] - query[:, None]) ** 2).sum(axis=0)
+        limit = min(limit, np.partition(seed, k - 1)[k - 1] * (1 + 1e-9))
+    if limit == np.inf:
         return np.arange(count)
-    seed = ((columns[:, :2 * k] - query[:, None]) ** 2).sum(axis=0)
-    limit = np.partition(seed, k - 1)[k - 1] * (1 + 1e-9)
     alive, partial = np.arange(count), np.zeros(count)
     for start in range(0, size, _STEP):
         end = min(start + _STEP, size)
@@ -145,15 +152,19 @@ def _search(index: Index, k: int):
         asks = unit.column("asks").to_numpy(zero_copy_only=False)
         ids = unit.column("id").to_numpy()
         vectors = unit.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+        floors = unit.column("floor").to_numpy(zero_copy_only=False)[asks]
         known, known_ids = vectors[~asks], ids[~asks]
         order = np.argsort(known_ids)
         known, known_ids = known[order], known_ids[order]
         columns = np.ascontiguousarray(index.place(known).T) if len(known) else np.zeros((len(index.rotation), 0))
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        for query_id, query, placed in zip(ids[asks], vectors[asks], index.place_queries(vectors[asks])):
-            near = _scan(placed, columns, k + 1)
+        for query_id, query, placed, floor in zip(ids[asks], vectors[asks], index.place_queries(vectors[asks]), floors):
+            # The squared distance of a vector that scores ``floor``, and a little for rounding.
+            far = 2 * index.longest * (index.longest - floor / np.sqrt((query ** 2).sum()))
+            near = _scan(placed, columns, k + 1, far + 1e-9 * index.longest ** 2)
             near = near[known_ids[near] != query_id]
             score = (known[near] * query).sum(axis=1)
+            near, score = near[score >= floor], score[score >= floor]
             best = np.lexsort((known_ids[near], -score))[:k]
             found.append((np.full(len(best), query_id), known_ids[near][best], score[best]))
         query_ids, near_ids, scores = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
@@ -181,17 +192,30 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_i
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     placed = "id bigint, vector array<double>, lists array<int>"
     known = valid.mapInArrow(_assign(index, False), placed).select("id", "vector", F.col("lists")[0].alias("list")).checkpoint()
-    asked = valid.where(is_query).mapInArrow(_assign(index, True), placed) \
-        .select("id", "vector", F.explode("lists").alias("list")).checkpoint()
+    asked = valid.where(is_query).mapInArrow(_assign(index, True), placed).checkpoint()
     # One row per list, at most ``most_lists``.
-    blocks = known.groupBy("list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("known_blocks")) \
-        .join(asked.groupBy("list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("asked_blocks")), "list")
+    known_blocks = known.groupBy("list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("known_blocks")).checkpoint()
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best, start, length = spark.createDataFrame([], schema), 0, _FIRST_WAVE
+    while start < index.probes:
+        # Before k rows are found, any score is welcome.
+        floor = best.groupBy("query_id").agg(F.min("score").alias("floor"), F.count("*").alias("found")) \
+            .where(F.col("found") == k).select(F.col("query_id").alias("id"), "floor")
+        wave = asked.select("id", "vector", F.explode(F.slice("lists", start + 1, length)).alias("list")) \
+            .join(floor, "id", "left").select("id", "vector", "list", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
+        found = _blocks(known, wave, known_blocks, block_rows).groupBy("list", "a", "b").applyInArrow(_search(index, k), schema)
+        best = best.union(found).withColumn("rank", rank).where(F.col("rank") <= k).select(*best.columns).checkpoint()
+        start, length = start + length, (start + length) * (_WAVE_GROWTH - 1)
+    return best.withColumn("rank", rank).select("query_id", "rank", "vec_id", "score")
+
+
+def _blocks(known: DataFrame, asked: DataFrame, known_blocks: DataFrame, block_rows: int) -> DataFrame:
+    """Both sides of every list, cut so that each pair (a, b) of a list's blocks is a group of bounded size."""
+    blocks = F.broadcast(known_blocks.join(
+        asked.groupBy("list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("asked_blocks")), "list"))
     number = lambda total: F.pmod(F.xxhash64("id"), F.col(total)).cast("int")
     every = lambda total: F.explode(F.sequence(F.lit(0), F.col(total) - 1))
-    sides = known.join(F.broadcast(blocks), "list").select("list", number("known_blocks").alias("a"), every("asked_blocks").alias("b"),
-                                                           "id", "vector", F.lit(False).alias("asks")) \
-        .union(asked.join(F.broadcast(blocks), "list").select("list", every("known_blocks").alias("a"), number("asked_blocks").alias("b"),
-                                                              "id", "vector", F.lit(True).alias("asks")))
-    found = sides.groupBy("list", "a", "b").applyInArrow(_search(index, k), schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return known.join(blocks, "list").select("list", number("known_blocks").alias("a"), every("asked_blocks").alias("b"),
+                                             "id", "vector", F.lit(0.0).alias("floor"), F.lit(False).alias("asks")) \
+        .union(asked.join(blocks, "list").select("list", every("known_blocks").alias("a"), number("asked_blocks").alias("b"),
+                                                 "id", "vector", "floor", F.lit(True).alias("asks")))
