@@ -2,7 +2,8 @@
 
 Usage::
 
-    python -m hydrogrid <job> <case_dir> [--out <folder>] [--show N] [--param key=value ...]
+    python -m hydrogrid <job> <case_dir> [--format csv] [--encoding latin1] [--out <folder>]
+                        [--show N] [--param key=value ...]
 
 The result is written as Parquet to ``--out`` when given, else its first
 rows are printed. ``python -m hydrogrid --list`` names the jobs.
@@ -14,6 +15,7 @@ import argparse
 import inspect
 
 from hydrogrid import jobs
+from hydrogrid.case import Case
 
 
 def _job_names() -> list[str]:
@@ -35,6 +37,8 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m hydrogrid", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("case_dir", nargs="?")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--encoding", default="UTF-8", help="of CSV files")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--param", action="append", default=[], help="job parameter key=value")
@@ -48,7 +52,8 @@ def main(argv: list[str] | None = None) -> None:
     params = dict(p.split("=", 1) for p in args.param)
     from hydrogrid.session import build_session
     spark = build_session()
-    df = getattr(jobs, args.job)(spark, args.case_dir, **{k: _value(v) for k, v in params.items()})
+    case = Case.from_folder(spark, args.case_dir, args.format, args.encoding)
+    df = getattr(jobs, args.job)(spark, case, **{k: _value(v) for k, v in params.items()})
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrogrid.case import Case
+from hydrogrid.functions import strip_spaces
 from hydrogrid.operators import dimensions as dims
 from hydrogrid.operators import series as ser
 
@@ -311,3 +312,79 @@ def cost_demand_regression(case: Case) -> DataFrame:
     r2 = F.when(ok & (F.col("vy") > 0),
                 F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy")))
     return agg.select("id", "n", slope.alias("slope"), intercept.alias("intercept"), r2.alias("r2"))
+
+
+def bus_cost_duration_curve(case: Case) -> DataFrame:
+    """Per scenario and bus, block costs sorted from highest to lowest with their position."""
+    w = Window.partitionBy("scenario", "id").orderBy(F.col("marginal_cost").desc(), "time")
+    return (_costed(case).where(~F.isnan("marginal_cost"))
+            .select("scenario", "id", F.row_number().over(w).cast("int").alias("position"), "time",
+                    "name", "marginal_cost"))
+
+
+def generator_dispatch_changes(case: Case, share: float = 0.5) -> DataFrame:
+    """Blocks where output moves by more than ``share`` of the catalog's maximum power since the block before."""
+    before = F.lag(F.struct("time", "CenPgen")).over(Window.partitionBy("scenario", "id").orderBy("time"))
+    pmax = case.generator_info.select("id", F.col("max_power").alias("pmax")).where(F.col("pmax") > 0)
+    return (ser.generator_series(case).withColumn("before", before)
+            .where(F.col("before.time") == F.col("time") - 1)
+            .withColumn("previous_mw", F.col("before.CenPgen"))
+            .withColumn("change", F.col("CenPgen") - F.col("previous_mw"))
+            .join(pmax, "id", "inner").where(F.abs("change") > F.lit(share) * F.col("pmax"))
+            .select("scenario", "id", "time", "name", "previous_mw", "CenPgen", "change", "pmax",
+                    (F.abs("change") / F.col("pmax")).alias("change_share")))
+
+
+def line_flow_profile(case: Case) -> DataFrame:
+    """Per line and block, the spread of signed flow across hydrologies."""
+    return (ser.line_series(case).where(F.col("flow").isNotNull()).groupBy("id", "time", "name")
+            .agg(F.count(F.lit(1)).alias("scenarios"), F.avg("flow").alias("mean_flow"),
+                 F.min("flow").alias("min_flow"), F.max("flow").alias("max_flow")))
+
+
+def congestion_rent(case: Case) -> DataFrame:
+    """Per scenario and line, what energy gains in value on its way between the line's buses.
+
+    Lines and endpoints are those of the results. A block counts when its
+    energy and both buses' costs are known.
+    """
+    latest = ser.latest_rows(ser.within_horizon(case, case.line_results), ["Hidro", "id", "time"],
+                             ["LinFluE", "bus_a", "bus_b"]).where(F.col("LinFluE").isNotNull())
+    costs = ser.latest_rows(ser.within_horizon(case, case.bus_results), ["Hidro", "id", "time"], ["CMgBar"]) \
+        .where(F.col("CMgBar").isNotNull())
+    ends = [costs.select("Hidro", "time", F.col("id").alias(f"bus_{e}"), F.col("CMgBar").alias(f"cost_{e}"))
+            for e in "ab"]
+    rents = (latest.join(ends[0], ["Hidro", "time", "bus_a"], "inner")
+             .join(ends[1], ["Hidro", "time", "bus_b"], "inner").groupBy("Hidro", "id")
+             .agg(F.count(F.lit(1)).alias("blocks"),
+                  F.sum(F.col("LinFluE") * (F.col("cost_b") - F.col("cost_a"))).alias("rent_usd")))
+    names = dims.first_by_id(dims.line_index(case), ["name"]).select("id", "name")
+    return (ser.with_scenario(case, rents).join(names, "id", "inner")
+            .select("scenario", "id", "name", "blocks", "rent_usd"))
+
+
+def energy_settlement(case: Case) -> DataFrame:
+    """Per scenario and bus, energy injected and withdrawn, valued at the bus's cost block by block.
+
+    Injections are summed per bus and block first, so a hub with very many
+    generators meets its prices as one row a block.
+    """
+    keys = ["Hidro", "id", "time"]
+    gens = dims.connected_generators(case).select("id", "bus_id")
+    made = case.raw("plpcen").select(strip_spaces("Hidro").alias("Hidro"), "id", "time", "CenInyE", "src_pos")
+    injected = (ser.latest_rows(ser.within_horizon(case, made), keys, ["CenInyE"]).join(gens, "id", "inner")
+                .groupBy("Hidro", F.col("bus_id").alias("id"), "time").agg(F.sum("CenInyE").alias("injected")))
+    buses = ser.latest_rows(ser.within_horizon(case, case.bus_results), keys, ["CMgBar", "BarRetE"]) \
+        .where(F.col("CMgBar").isNotNull())
+
+    def total(value):
+        return F.coalesce(F.sum(value), F.lit(0.0))
+    price = F.col("CMgBar")
+    sums = (buses.join(injected, keys, "left").groupBy("Hidro", "id")
+            .agg(total(F.col("injected")).alias("injected_mwh"),
+                 total(F.col("injected") * price).alias("injection_usd"),
+                 total(F.col("BarRetE")).alias("withdrawn_mwh"),
+                 total(F.col("BarRetE") * price).alias("withdrawal_usd")))
+    return (ser.with_scenario(case, sums).join(dims.bus_names(case), "id", "inner")
+            .select("scenario", "id", "name", "injected_mwh", "injection_usd", "withdrawn_mwh",
+                    "withdrawal_usd", (F.col("withdrawal_usd") - F.col("injection_usd")).alias("balance_usd")))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrogrid.case import Case
-from hydrogrid.functions import strip_spaces
+from hydrogrid.functions import line_label, strip_spaces
 from hydrogrid.operators import dimensions as dims
 
 BUS_SERIES_COLUMNS = ["scenario", "id", "time", "name", "marginal_cost", "value", "DemBarE",
@@ -45,7 +45,7 @@ def within_horizon(case: Case, df: DataFrame) -> DataFrame:
     return df.where((F.col("time") >= 1) & (F.col("time") <= dims.horizon(case)))
 
 
-def _with_scenario(case: Case, df: DataFrame) -> DataFrame:
+def with_scenario(case: Case, df: DataFrame) -> DataFrame:
     """Replace the ``Hidro`` label by its scenario number; labels absent from the bus results drop."""
     scen = dims.scenario_numbers(case).select(F.col("hydro").alias("Hidro"), "scenario")
     return df.join(scen, "Hidro", "inner")
@@ -63,7 +63,7 @@ def bus_series(case: Case, label: str | None = None) -> DataFrame:
             rows = rows.where(F.col("Hidro") == strip_spaces(F.lit(label)))
         facts = within_horizon(case, rows.select(
             "Hidro", "id", "time", "src_pos", "CMgBar", "DemBarE", "DemBarP", "BarRetP"))
-        latest = _with_scenario(case, latest_rows(facts, ["Hidro", "id", "time"],
+        latest = with_scenario(case, latest_rows(facts, ["Hidro", "id", "time"],
                                                   ["CMgBar", "DemBarE", "DemBarP", "BarRetP"]))
         return (latest.join(dims.bus_names(case), "id", "inner")
                 .select("scenario", "id", "time", "name",
@@ -101,29 +101,34 @@ def generator_series(case: Case) -> DataFrame:
         gens = dims.connected_generators(case).select("id", "bus_id", "name")
         facts = within_horizon(case, case.generator_results.select(
             "Hidro", "id", "time", "src_pos", "CenPgen", "CenCVar", "CenQgen"))
-        latest = _with_scenario(case, latest_rows(facts, ["Hidro", "id", "time"],
+        latest = with_scenario(case, latest_rows(facts, ["Hidro", "id", "time"],
                                                   ["CenPgen", "CenCVar", "CenQgen"]))
         present = (latest.join(gens, "id", "inner")
                    .select("scenario", "id", "time", "bus_id", "name", "CenPgen",
                            F.col("CenPgen").alias("value"), "CenCVar", "CenQgen"))
-        zero = F.lit(0.0)
-        filled = (absent_generator_series(case).join(gens, "id", "inner")
-                  .select("scenario", "id",
-                          F.explode(F.sequence(F.lit(1), dims.horizon(case))).alias("time"),
-                          "bus_id", "name")
-                  .where((F.col("time") >= 1) & (F.col("time") <= dims.horizon(case)))
-                  .select("scenario", "id", "time", "bus_id", "name", zero.alias("CenPgen"),
-                          zero.alias("value"), zero.alias("CenCVar"), zero.alias("CenQgen")))
-        return present.unionByName(filled)
+        return present.unionByName(_zero_series(case, gens))
     return case.memo("generator_series", build)
 
 
+def _zero_series(case: Case, gens: DataFrame) -> DataFrame:
+    """Blocks 1..T of zeros for each of ``gens`` in the scenarios where it has no result row."""
+    zero = F.lit(0.0)
+    return (absent_generator_series(case).join(gens, "id", "inner")
+            .select("scenario", "id",
+                    F.explode(F.sequence(F.lit(1), dims.horizon(case))).alias("time"),
+                    "bus_id", "name")
+            # With T = 0 the sequence counts down from 1.
+            .where((F.col("time") >= 1) & (F.col("time") <= dims.horizon(case)))
+            .select("scenario", "id", "time", "bus_id", "name", zero.alias("CenPgen"),
+                    zero.alias("value"), zero.alias("CenCVar"), zero.alias("CenQgen")))
+
+
 def _line_series(case: Case, name: Column) -> DataFrame:
     lines = (dims.resolve_lines(case).select("id", "bus_a", "bus_b", F.col("name").alias("catalog_name"))
              .join(dims.line_endpoint_names(case).select("id", "label"), "id", "left"))
     facts = within_horizon(case, case.line_results.select(
         "Hidro", "id", "time", "src_pos", "LinFluP", "capacity"))
-    latest = _with_scenario(case, latest_rows(facts, ["Hidro", "id", "time"], ["LinFluP", "capacity"]))
+    latest = with_scenario(case, latest_rows(facts, ["Hidro", "id", "time"], ["LinFluP", "capacity"]))
     return (latest.join(lines, "id", "inner")
             .select("scenario", "id", "time", name.alias("name"), "bus_a", "bus_b",
                     F.col("LinFluP").alias("flow"), F.col("LinFluP").alias("value"), "capacity"))
@@ -143,8 +148,8 @@ def line_series_catalog_names(case: Case) -> DataFrame:
 POSITION_SLICE = 1 << 20
 
 
-def bus_series_by_position(case: Case) -> DataFrame:
-    """Bus series aligned by file position: the y-th row of a bus in a scenario is block y.
+def _by_position(case: Case, results: DataFrame, measures: list[str]) -> DataFrame:
+    """(scenario, id, time, measures): the y-th row of an entity in a scenario, in file order, is block y.
 
     The rows' own ``time`` is ignored and repeated rows count. Rows are
     numbered within slices of ``POSITION_SLICE`` file positions, and each
@@ -152,8 +157,7 @@ def bus_series_by_position(case: Case) -> DataFrame:
     window over per-slice counts), so no series, however many copies it
     holds, is ordered in a single task.
     """
-    rows = (case.bus_results
-            .select("Hidro", "id", "src_pos", "CMgBar", "DemBarE", "DemBarP", "BarRetP")
+    rows = (results.select("Hidro", "id", "src_pos", *measures)
             .withColumn("slice", F.floor(F.col("src_pos") / F.lit(POSITION_SLICE))))
     group = ["Hidro", "id", "slice"]
     counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("k"))
@@ -164,32 +168,77 @@ def bus_series_by_position(case: Case) -> DataFrame:
     ranked = (rows.withColumn("rn", F.row_number().over(within))
               .join(offsets, group, "inner")
               .withColumn("time", (F.col("offset") + F.col("rn")).cast("int")))
-    return (_with_scenario(case, ranked.where(F.col("time") <= dims.horizon(case)))
-            .join(dims.bus_names(case), "id", "inner")
+    return (with_scenario(case, ranked.where(F.col("time") <= dims.horizon(case)))
+            .select("scenario", "id", "time", *measures))
+
+
+def bus_series_by_position(case: Case) -> DataFrame:
+    """Bus series aligned by file position instead of by the rows' own block."""
+    rows = _by_position(case, case.bus_results, ["CMgBar", "DemBarE", "DemBarP", "BarRetP"])
+    return (rows.join(dims.bus_names(case), "id", "inner")
             .select("scenario", "id", "time", "name", F.col("CMgBar").alias("marginal_cost"),
                     F.col("CMgBar").alias("value"), "DemBarE", "DemBarP", "BarRetP"))
 
 
+def generator_series_by_position(case: Case) -> DataFrame:
+    """Series of connected generators aligned by file position; absent ones are T blocks of zeros."""
+    gens = dims.connected_generators(case).select("id", "bus_id", "name")
+    rows = _by_position(case, case.generator_results, ["CenPgen", "CenCVar", "CenQgen"])
+    return (rows.join(gens, "id", "inner")
+            .select("scenario", "id", "time", "bus_id", "name", "CenPgen",
+                    F.col("CenPgen").alias("value"), "CenCVar", "CenQgen")
+            .unionByName(_zero_series(case, gens)))
+
+
+def line_series_by_position(case: Case) -> DataFrame:
+    """Series of resolved lines aligned by file position.
+
+    Endpoints are looked up by position too: bus number b is the b-th entry of
+    the bus index, whatever that entry's id.
+    """
+    names = dims.bus_index(case).select((F.col("ordinal") + 1).alias("number"), "name")
+    ends = [names.select(F.col("number").alias(f"bus_{e}"), F.col("name").alias(f"name_{e}")) for e in "ab"]
+    lines = (dims.resolve_lines(case).select("id", "bus_a", "bus_b")
+             .join(ends[0], "bus_a", "left").join(ends[1], "bus_b", "left")
+             .select("id", line_label("name_a", "name_b").alias("name"), "bus_a", "bus_b"))
+    rows = _by_position(case, case.line_results, ["LinFluP", "capacity"])
+    return (rows.join(lines, "id", "inner")
+            .select("scenario", "id", "time", "name", "bus_a", "bus_b", F.col("LinFluP").alias("flow"),
+                    F.col("LinFluP").alias("value"), "capacity"))
+
+
 def bus_series_wide(case: Case) -> DataFrame:
     """Every bus result row with scenario, first-seen name and the cost copied twice."""
     rows = case.bus_results
-    return (_with_scenario(case, rows).join(dims.bus_names(case), "id", "inner")
+    return (with_scenario(case, rows).join(dims.bus_names(case), "id", "inner")
             .select("scenario", "Hidro", "time", "TipoEtapa", "id", "BarName", "CMgBar",
                     "DemBarP", "DemBarE", "PerBarP", "PerBarE", "BarRetP", "BarRetE", "name",
                     F.col("CMgBar").alias("marginal_cost"), F.col("CMgBar").alias("value")))
 
 
-def bus_series_arrays(case: Case) -> DataFrame:
-    """One row per (scenario, bus): the series as time-ordered parallel arrays.
+def _arrays(series: DataFrame, attributes: list[str], measures: list[str]) -> DataFrame:
+    """One row per (scenario, id): the series as time-ordered parallel arrays.
 
     Rows are collected as structs and sorted by time before the fields are
     split out, so null measures keep their positions. A group is one series
     (at most T rows).
     """
-    measures = ["marginal_cost", "DemBarE", "DemBarP", "BarRetP"]
-    grouped = (bus_series(case).groupBy("scenario", "id", "name")
+    grouped = (series.groupBy("scenario", "id", *attributes)
                .agg(F.sort_array(F.collect_list(F.struct("time", *measures))).alias("rows")))
-    return grouped.select(
-        "scenario", "id", "name",
-        F.col("rows")["time"].alias("times"),
-        *[F.col("rows")[m].alias(m) for m in measures])
+    return grouped.select("scenario", "id", *attributes, F.col("rows")["time"].alias("times"),
+                          *[F.col("rows")[m].alias(m) for m in measures])
+
+
+def bus_series_arrays(case: Case) -> DataFrame:
+    """One row per (scenario, bus): cost, demand and withdrawals as arrays."""
+    return _arrays(bus_series(case), ["name"], ["marginal_cost", "DemBarE", "DemBarP", "BarRetP"])
+
+
+def generator_series_arrays(case: Case) -> DataFrame:
+    """One row per (scenario, connected generator): generation, cost and the unidentified measure as arrays."""
+    return _arrays(generator_series(case), ["bus_id", "name"], ["CenPgen", "CenCVar", "CenQgen"])
+
+
+def line_series_arrays(case: Case) -> DataFrame:
+    """One row per (scenario, resolved line): flow and capacity as arrays."""
+    return _arrays(line_series(case), ["name", "bus_a", "bus_b"], ["flow", "capacity"])

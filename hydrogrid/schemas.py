@@ -21,7 +21,6 @@ def _schema(*fields: tuple[str, DataType]) -> StructType:
 BUS_MEASURES = ["CMgBar", "DemBarP", "DemBarE", "PerBarP", "PerBarE", "BarRetP", "BarRetE"]
 GENERATOR_MEASURES = ["CenQgen", "CenPgen", "CenEgen", "CenInyP", "CenInyE", "CenRen",
                       "CenCVar", "CenCostOp", "CenPMax"]
-GENERATOR_UNUSED = ["CenEgen", "CenInyP", "CenInyE", "CenRen", "CenCostOp", "CenPMax"]
 LINE_MEASURES = ["LinFluP", "LinFluE", "capacity", "LinUso", "LinPerP", "LinPerE",
                  "LinPer2P", "LinPer2E", "LinITP", "LinITE"]
 

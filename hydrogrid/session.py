@@ -8,7 +8,6 @@ the adaptive broadcast threshold.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,8 +54,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting a private one only when unset.
 
     On a cluster ``spark.checkpoint.dir`` names a folder shared by all
-    executors and is used as is; a local folder is made only for sessions that
-    name none (local runs and tests).
+    executors and is used as is; a local folder is made only for local sessions
+    that name none.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -65,6 +64,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="hydrogrid-ckpt-"))
     return sc.getCheckpointDir()
@@ -83,11 +84,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def makedirs(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)
