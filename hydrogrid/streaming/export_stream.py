@@ -16,12 +16,14 @@ micro-batch (``foreachBatch``):
    document is rebuilt;
 4. documents whose body hash differs from the stored listing are written;
    in a full rebuild, documents this job wrote before and no longer produces
-   are removed;
-5. the dimensions and the new (path, hash) listing are stored under
-   ``<state>/_dims`` and ``<state>/_listing`` for this batch id.
+   leave the listing and become empty arrays (the job removes no files);
+5. the new (path, hash) listing is stored under ``<state>/_listing`` and then,
+   marking the batch as done, the dimensions under ``<state>/_dims``.
 
 Every step is idempotent, so a restart that replays the last batch converges
-to the same documents.
+to the same documents: a batch stopped before its dimensions are stored finds
+them changed and rebuilds every document. :func:`current_documents` reads the
+documents of the latest listing.
 """
 
 from __future__ import annotations
@@ -121,15 +123,23 @@ def refresh_documents(spark: SparkSession, batch: DataFrame, batch_id: int, stat
             .checkpoint(eager=True)
         changed = docs.join(listing, ["path", "hash"], "left_anti").select("path", "body")
         retired = (listing.join(docs.select("path"), "path", "left_anti")
-                   .select("path", F.lit(None).cast("string").alias("body")))
+                   .select("path", F.lit("[]").alias("body")))
         sink.write_documents(changed.unionByName(retired), root)
         new_listing = docs.select("path", "hash")
 
-    for k, df in current.items():
-        df.write.mode("overwrite").parquet(f"{state}/_dims/{k}/batch={batch_id}")
     # The listing read above may be this batch's own (a replay): materialise first.
     new_listing.checkpoint(eager=True).write.mode("overwrite") \
         .parquet(f"{state}/_listing/batch={batch_id}")
+    for k, df in current.items():
+        df.write.mode("overwrite").parquet(f"{state}/_dims/{k}/batch={batch_id}")
+
+
+def current_documents(spark: SparkSession, state: str, root: str) -> DataFrame:
+    """(path, body) of the documents that the rows so far give, without retired ones."""
+    listing = _latest(spark, f"{state.rstrip('/')}/_listing")
+    if listing is None:
+        return spark.createDataFrame([], "path string, body string")
+    return sink.read_documents(spark, root).join(listing.select("path"), "path", "left_semi").select("path", "body")
 
 
 def start_export_stream(spark: SparkSession, sources: dict[str, str], line_info_raw: DataFrame,

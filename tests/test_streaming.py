@@ -3,8 +3,13 @@
 import json
 import os
 from collections import Counter
+from functools import reduce
 
-from hydrogrid import Case
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
+from hydrogrid import Case, schemas
 from hydrogrid.plans.export import export_scenarios
 from hydrogrid.sinks.documents import read_documents
 from hydrogrid.streaming import export_stream, ingest
@@ -46,7 +51,48 @@ def test_streaming_export_matches_batch_export(spark, data_dir, scratch):
         export_stream.start_export_stream(spark, sources, case.raw("linesinfo"), root,
                                           f"{scratch}/state", f"{scratch}/ckpt",
                                           available_now=True).awaitTermination()
-    got = {r["path"]: json.loads(r["body"]) for r in read_documents(spark, root).collect()}
+    got = {r["path"]: json.loads(r["body"])
+           for r in export_stream.current_documents(spark, f"{scratch}/state", root).collect()}
     assert got == expected
+    retired = {r["path"]: r["body"] for r in read_documents(spark, root).collect() if r["path"] not in expected}
+    assert set(retired.values()) <= {"[]"}
     leftovers = [f for _, _, fs in os.walk(root) for f in fs if f.startswith(".hydrogrid-tmp-")]
     assert leftovers == []
+    assert [f for f in os.listdir(scratch) if "staging" in f] == []
+
+
+def test_a_batch_stopped_between_its_state_writes_is_made_up_for(spark, scratch, monkeypatch):
+    def batch(*generators):
+        """One block of made-up results: a bus, a line and (id, bus, position) of generators."""
+        frames = {
+            "plpbar": [{"Hidro": "Sim 1", "time": 1, "id": 1, "BarName": "A", "src_pos": 1}],
+            "plplin": [{"Hidro": "Sim 1", "time": 1, "id": 1, "LinName": "L", "bus_a": 1, "bus_b": 1, "src_pos": 1}],
+            "plpcen": [{"Hidro": "Sim 1", "time": 1, "id": i, "CenName": f"G{i}", "bus_id": b, "src_pos": p}
+                       for i, b, p in generators]}
+        parts = [spark.createDataFrame([tuple(r.get(c) for c in schemas.INPUTS[t].fieldNames()) for r in rows],
+                                       schemas.INPUTS[t]).withColumn("_table", F.lit(t)) for t, rows in frames.items()]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    lines = spark.createDataFrame([], schemas.INPUTS["linesinfo"])
+    root, state = f"{scratch}/root", f"{scratch}/state"
+
+    def apply(rows, number):
+        export_stream.refresh_documents(spark, rows, number, state, lines, root)
+
+    apply(batch((1, 1, 10)), 0)
+    second = batch((1, 1, 10), (2, 1, 11))
+    write = DataFrameWriter.parquet
+
+    def stop_at_dimensions(self, path, *args, **options):
+        if "_dims" in path:
+            raise InterruptedError
+        return write(self, path, *args, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "parquet", stop_at_dimensions)
+        apply(second, 1)
+    apply(second, 1)
+    # An earlier row now says that generator 2 has no bus, so its document must go.
+    apply(batch((2, 0, 5)), 2)
+    paths = {r["path"] for r in export_stream.current_documents(spark, state, root).collect()}
+    assert paths == {"Scenarios/hydrologies.json", "Scenarios/1/Bus/bus_1.json", "Scenarios/1/Centrals/central_1.json"}
