@@ -107,16 +107,18 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = ("
     """Fit one model per category of ``labels`` (columns of 0 and 1), in the given order.
 
     At most ``most_rows`` labelled documents are used, a random choice by ``seed``; this bounds what
-    reaches the driver. Rows with a null label are not used. A category with only one value among
-    them gets a constant model; without any labelled document it says 0.
+    reaches the driver: of documents or labels that share an id, one counts. Rows with a null label
+    are not used. A category with only one value among them gets a constant model; without any
+    labelled document it says 0.
     """
     known = [F.col(c).cast("int") for c in categories]
     sample = labels.select(F.col(id_col).cast("bigint").alias("label_id"), F.array(*known).alias("labels")) \
         .where(F.col("label_id").isNotNull() & F.forall("labels", F.isnotnull)) \
-        .dropDuplicates(["label_id"]).orderBy(F.xxhash64(F.lit(seed), "label_id"), "label_id").limit(most_rows)
+        .groupBy("label_id").agg(F.min("labels").alias("labels")).orderBy(F.xxhash64(F.lit(seed), "label_id"), "label_id").limit(most_rows)
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")) \
         .join(F.broadcast(sample), F.col("id") == F.col("label_id")).select("id", "labels", "text") \
-        .mapInArrow(_feature_sets, "id bigint, labels array<int>, features binary").toArrow()
+        .mapInArrow(_feature_sets, "id bigint, labels array<int>, features binary") \
+        .groupBy("id").agg(F.min(F.struct("labels", "features")).alias("one")).select("id", "one.*").toArrow()
     values = np.array(rows.column("labels").to_pylist(), np.float64).reshape(len(rows), len(categories))
     fold = mix(np.array(rows.column("id").to_pylist(), np.int64).view(np.uint64) + np.uint64(seed)) % np.uint64(folds)
     # Features are compared a sixteenth at a time, which keeps the driver's memory near that of the sample.
