@@ -39,7 +39,7 @@ class Rule:
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", "AKIA[A-Z0-9]+", 0, 20),
-    Rule("hex", "[0-9a-f]+", 0, 24),
+    Rule("hex", "[0-9a-f]{24,}"),
     Rule("hosting", "gh[opsu]_[A-Za-z0-9]+", 0, 40),
     Rule("chat", "xox[abps]-[A-Za-z0-9-]+", 0, 20),
     Rule("signed", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
@@ -96,9 +96,10 @@ def mandatory_trigrams(pattern: str) -> list[list[frozenset[str]]]:
 
 def trigram_index(texts: DataFrame, trigrams: Sequence[str], keys: Sequence[str], text_col: str = "text") -> DataFrame:
     """Postings: a row of ``keys`` and ``trigram`` for every one of ``trigrams`` that a text holds in either case."""
-    lower = F.lower(text_col)
-    there = F.array(*[F.when(F.contains(lower, F.lit(t)), F.lit(t)) for t in trigrams])
-    return texts.select(*keys, F.explode(F.array_compact(there)).alias("trigram"))
+    there = F.array(*[F.when(F.contains("lower", F.lit(t)), F.lit(t)) for t in trigrams])
+    # A column of its own, since a generator works out equal parts of its expression again and again.
+    return texts.select(*keys, F.lower(text_col).alias("lower")) \
+        .select(*keys, F.explode(F.array_compact(there)).alias("trigram"))
 
 
 def candidates(index: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) -> DataFrame:

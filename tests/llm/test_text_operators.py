@@ -115,11 +115,14 @@ def test_fingerprints_within_a_radius(spark):
 
 
 def test_secrets_match_a_plain_search(spark, odd, empty):
+    # All credentials here are made up for the test.
     text = ("token=abc secret: token: abcdefgh TOKEN = 'x.y-z_12' \U0001F600 password:\"hunter22\" AKIA" + "A1" * 9 + " " + "ab12" * 7)
     docs = spark.createDataFrame([(1, text), (2, "no key here"), (3, None)], "doc_id bigint, text string")
     found = {r.doc_id: [(s.kind, text[s.start:s.end]) for s in r.secrets] for r in secrets.find_secrets(docs).collect()}
     assert found == {1: [("assign", "TOKEN = 'x.y-z_12"), ("assign", 'password:"hunter22'), ("access", "AKIA" + "A1" * 9),
                          ("hex", "ab12" * 7)], 2: [], 3: []}
+    runs = spark.createDataFrame([(1, "f" * 23 + " " + "0" * 24 + "g" + "a1" * 30 + "F" + "b" * 23)], "doc_id bigint, text string")
+    assert [(s.start, s.end) for s in secrets.find_secrets(runs).first().secrets] == [(24, 48), (49, 109)]
     assert secrets.find_secrets(odd).count() == 10 and secrets.find_secrets(empty).count() == 0
 
 
@@ -143,6 +146,8 @@ def test_toxicity_chain_learns_words_and_beginnings(spark, odd, empty):
     assert toxicity.without_toxic(odd, chain).columns == odd.columns
     assert toxicity.without_toxic(odd, toxicity.fit_chain(odd, docs.limit(0))).count() == 10
     assert toxicity.category_probabilities(empty, chain).count() == 0
+    repeated = toxicity.fit_chain(docs.where("doc_id < 200").union(docs.where("doc_id < 200")), docs.union(docs))
+    assert [x.constant for x in repeated] == pytest.approx([x.constant for x in chain], abs=1e-3)
 
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
