@@ -154,7 +154,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = hashed.select("key", F.posexplode("bands").alias("band", "hash")).distinct()
     stars = buckets.groupBy("band", "hash").agg(F.min("key").alias("a"), F.max("key").alias("other")) \
         .where("a <> other").drop("other")
-    groups = components(buckets.join(stars, ["band", "hash"]).where("a <> key").select("a", F.col("key").alias("b")))
+    # A text has at most one star's centre per band. It and the other centres are tied to the least of them,
+    # which joins the same texts with about one edge for each instead of one per band.
+    centres = buckets.join(stars, ["band", "hash"]).where("a <> key").groupBy("key").agg(F.collect_set("a").alias("centres"))
+    groups = components(centres.select(F.array_min("centres").alias("a"), F.explode(F.array_append("centres", F.col("key"))).alias("b"))
+                        .where("a <> b"))
 
     sizes = hashed.groupBy("key").agg(F.min("id").alias("id"), F.max("grams").alias("grams")) \
         .join(groups.withColumnRenamed("node", "key").withColumnRenamed("root", "group"), "key").checkpoint()
