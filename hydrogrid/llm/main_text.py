@@ -29,6 +29,8 @@ _ENDS_P = frozenset("address article aside blockquote details div dl fieldset fi
                     "main menu nav ol p pre section table ul".split())
 _ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _HOLDS_ITEMS = frozenset("ul ol menu dl table".split())
+#: Elements that can stand in a head. Any other one, or text, ends an open head, whose end tag may be left out.
+_IN_HEAD = frozenset("head title base basefont bgsound link meta style script noscript noframes template".split())
 
 #: Evidence for content (positive) or boilerplate (negative), as weights of the classifier.
 TAG_WEIGHTS = {"article": 6.0, "main": 5.0, "nav": -14.0, "footer": -14.0, "aside": -14.0, "form": -14.0, "menu": -14.0,
@@ -83,6 +85,9 @@ class _Blocks(HTMLParser):
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        last = self.open[-1].tag
+        if tag == "body" or last == "head" and tag not in _IN_HEAD or last == "title" and tag not in _IN_HEAD | INLINE:
+            self._end_head()
         if tag == "br":
             self.text.append(" ")
         if tag == "a":
@@ -104,6 +109,12 @@ class _Blocks(HTMLParser):
     def _named(self, attrs: list[tuple[str, str | None]]) -> bool:
         return any(k in ("class", "id", "role", "hidden", "style") for k, _ in attrs)
 
+    def _end_head(self) -> None:
+        for k, element in enumerate(self.open):
+            if element.tag in ("head", "title"):
+                del self.open[k:]
+                return
+
     def _close(self, tags: set[str], until: frozenset[str] | set[str]) -> None:
         """End open elements up to the nearest one of ``tags``, if none of ``until`` stands before it."""
         for k in range(len(self.open) - 1, 0, -1):
@@ -140,6 +151,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and not data.isspace():
+            self._end_head()
         if not self.open[-1].hidden:
             self.text.append(data)
             if self.links:

@@ -184,6 +184,15 @@ def test_main_text_of_pages(spark):
     assert found == {1: "A title\nFirst para & more text.\nBe.\none\ntwo", 2: "", 3: "", 4: ""}
 
 
+@pytest.mark.parametrize("start", [
+    "<html><head><title>T</title><meta charset=utf-8><body>", "<head><title>T</title><noscript><img src=x></noscript><style>p {}</style>",
+    "<head><title>T</title></head><body>", "<title>A <b>bold</b> title</title>"])
+def test_main_text_without_the_end_of_the_head(start):
+    text = "The first paragraph of a page that is long enough to be read as prose."
+    for page in (f"{start}<p>{text}", f"{start}\n{text}", f"{start}<b>{text}</b>", f"<head><title>T<body>{text}", f"<title>T<p>{text}"):
+        assert main_text.extract(page) == text
+
+
 def test_minimum_cut_is_minimal():
     import itertools
     import random
