@@ -26,6 +26,8 @@ from hydrogrid.session import ensure_checkpoint_dir
 
 #: N-grams that one block of a candidate group holds at most, about (8 bytes each).
 BLOCK_GRAMS = 1_000_000
+#: Texts that one block holds at most, about; a comparison holds a matrix of all texts of two blocks by each other.
+BLOCK_TEXTS = 3_000
 #: Columns of the text-by-n-gram matrix that are multiplied at once.
 _COLUMNS = 4096
 
@@ -124,9 +126,15 @@ def _compare(similarity: float):
     return run
 
 
+def block_counts(sizes: DataFrame, block_grams: int = BLOCK_GRAMS, block_texts: int = BLOCK_TEXTS) -> DataFrame:
+    """Number of blocks for each group of ``sizes``, which has a row for each text with its group and number of n-grams."""
+    wanted = F.greatest(F.ceil(F.sum("grams") / block_grams), F.ceil(F.count("*") / block_texts))
+    return sizes.groupBy("group").agg(wanted.cast("int").alias("blocks"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
                     similarity: float = 0.8, recall: float = 0.999, seed: int = 1,
-                    block_grams: int = BLOCK_GRAMS) -> DataFrame:
+                    block_grams: int = BLOCK_GRAMS, block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """Near-duplicate classes of documents whose sets of ``n``-word runs are alike.
 
     Returns one row per row of ``docs``:
@@ -162,8 +170,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     sizes = hashed.groupBy("key").agg(F.min("id").alias("id"), F.max("grams").alias("grams")) \
         .join(groups.withColumnRenamed("node", "key").withColumnRenamed("root", "group"), "key").checkpoint()
-    blocks = sizes.groupBy("group").agg(F.ceil(F.sum("grams") / block_grams).cast("int").alias("blocks"))
-    wanted = sizes.join(blocks, "group").select("key", "id", "group", "blocks")
+    wanted = sizes.join(block_counts(sizes, block_grams, block_texts), "group").select("key", "id", "group", "blocks")
     same = (docs["key"] == wanted["key"]) & docs["id"].eqNullSafe(wanted["id"])
     sets = docs.join(wanted, same).select(docs["key"], "group", "blocks", "text").dropDuplicates(["key"]) \
         .mapInArrow(_gram_sets(n), "key string, group string, blocks int, grams binary")

@@ -45,12 +45,17 @@ def test_near_duplicates_match_all_pairs_also_in_blocks(spark):
     sets = [{tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for t in texts]
     links = [sum(a is not b and len(a & b) / len(a | b) >= 0.8 for b in sets) for a in sets]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    for block in (10**6, 200):
-        found = near_duplicates.near_duplicates(docs, block_grams=block).orderBy("doc_id").collect()
+    for limits in ({}, {"block_grams": 200}, {"block_texts": 4}):
+        found = near_duplicates.near_duplicates(docs, **limits).orderBy("doc_id").collect()
         assert [r.links for r in found] == links
         assert [r.class_id for r in found] == [0] * 15 + [15]
 
 
+def test_blocks_of_short_texts_are_bounded_by_their_number(spark):
+    texts = spark.range(26_000).select(F.when(F.col("id") < 2, "few").otherwise("many").alias("group"), F.lit(76).alias("grams"))
+    assert {r.group: r.blocks for r in near_duplicates.block_counts(texts).collect()} == {"few": 1, "many": 9}
+
+
 def test_repeated_lines_keep_the_first_copy(spark, odd, empty):
     a, b, c = (" ".join(f"{x}{k}" for k in range(30)) for x in "abc")
     texts = [f"{a}\n{b}\nshort", f"start\n{a}\n\n{b}\nshort\nend", f"{a}\n{c}", f"{c}\nshort", None]
