@@ -43,6 +43,7 @@ NAME_WEIGHTS = {**dict.fromkeys("article content post entry story body main text
                                 "alert popup modal overlay comment comments reply replies disqus discussion share sharing social related "
                                 "recommended newsletter subscribe signup login search pagination pager copyright legal disclaimer".split(), -14.0),
                 "header": -9.0}
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LINKS, _LENGTH, _PROSE, _CONSTANT = -4.0, 0.5, 1.0, -1.0
 #: Edge between neighbouring blocks of one parent; it halves with every step apart in the tree.
 TIE = 1.5
@@ -77,6 +78,8 @@ class _Blocks(HTMLParser):
         self.open: list[_Open] = [_Open("", 0, 0.0, False)]
         self.text: list[str] = []
         self.linked = self.links = self.count = 0
+        #: Numbers of the sections whose id names boilerplate; their share of links decides.
+        self.doubtful: set[int] = set()
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -135,6 +138,13 @@ class _Blocks(HTMLParser):
             elif key in ("class", "id") and value and tag != "body":
                 names = {n.lower() for part in _PARTS.split(value) for n in (part, *_NAME.findall(part))}
                 known = [NAME_WEIGHTS[n] for n in names if n in NAME_WEIGHTS and not (n == "header" and above > 0)]
+                if key == "id" and min(known, default=0.0) < 0:
+                    # Ids of headings and of an article's sections are often made from the heading's words.
+                    if tag in _HEADINGS:
+                        continue
+                    if above > 0 and _is_section(tag, attrs):
+                        self.doubtful.add(self.count)
+                        continue
                 weight += min(known, default=0.0) if min(known, default=0.0) < 0 else max(known, default=0.0)
         return max(-14.0, min(8.0, above + weight))
 
@@ -163,15 +173,33 @@ def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
     return any(k == "hidden" or k == "style" and v and "display:none" in v.replace(" ", "").lower() for k, v in attrs)
 
 
+def _is_section(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    return tag == "section" or any(k == "class" and v and "section" in v.split() for k, v in attrs)
+
+
 def blocks_of(html: str) -> list[Block]:
     """The blocks of text of a page in order, white space turned into single spaces."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
+    if parser.doubtful:
+        _judge_sections(parser.found, parser.doubtful)
     return parser.found
 
 
+def _judge_sections(blocks: Sequence[Block], doubtful: set[int]) -> None:
+    """Count the text of those sections as boilerplate that are links for the most part."""
+    balance = dict.fromkeys(doubtful, 0)
+    for block in blocks:
+        for number in doubtful.intersection(block.path):
+            balance[number] += 2 * min(block.linked, len(block.text)) - len(block.text)
+    lists = {number for number, more in balance.items() if more > 0}
+    for block in blocks:
+        if not lists.isdisjoint(block.path):
+            block.evidence = max(-14.0, block.evidence - 14.0)
+
+
 def content_score(block: Block) -> float:
     """How much more it costs to call a block boilerplate than to call it content."""
     size = len(block.text)

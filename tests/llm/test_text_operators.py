@@ -198,6 +198,17 @@ def test_main_text_without_the_end_of_the_head(start):
         assert main_text.extract(page) == text
 
 
+def test_main_text_keeps_sections_named_after_their_heading():
+    text = "This paragraph of the article is long enough to be read as prose."
+    kept = f'<h2 id="related-work">Related work</h2><p>{text}</p><section id="discussion"><h2>Discussion</h2><p>{text}</p></section>' \
+           f'<div class="section" id="legal-status"><p>{text}</p></div>'
+    links = '<h2>More</h2><ul><li><a href=/1>Another article of ours</a><li><a href=/2>Yet another article</a></ul>'
+    others = (f'<section id="related">{links}</section><section id="x" class="comments"><p>{text}</p></section>'
+              f'<section id="search" role="search"><p>{text}</p></section><div id="newsletter"><p>{text}</p></div>')
+    assert main_text.extract(f"<body><article>{kept}{others}</article>") == f"Related work\n{text}\nDiscussion\n{text}\n{text}"
+    assert main_text.extract(f'<body><h2 id="search-algorithms">Search algorithms</h2><p>{text} {text}</p>') == f"Search algorithms\n{text} {text}"
+
+
 def test_minimum_cut_is_minimal():
     import itertools
     import random
