@@ -23,12 +23,14 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text of the page.
-HIDDEN = frozenset("head script style template noscript svg math object iframe canvas audio video select textarea button title".split())
+HIDDEN = frozenset("head script style template noscript svg object iframe canvas audio video select textarea button title".split())
 #: A start tag of one of these ends an open paragraph.
 _ENDS_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
                     "main menu nav ol p pre section table ul".split())
 _ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _HOLDS_ITEMS = frozenset("ul ol menu dl table".split())
+#: Elements that can't stand in a formula and end an open one.
+_ENDS_MATH = _ENDS_P | _ITEMS.keys() | {"body", "html"}
 #: Elements that can stand in a head. Any other one, or text, ends an open head, whose end tag may be left out.
 _IN_HEAD = frozenset("head title base basefont bgsound link meta style script noscript noframes template".split())
 
@@ -65,6 +67,7 @@ class _Open:
     number: int
     evidence: float
     hidden: bool
+    math: bool = False
 
 
 @dataclass
@@ -91,23 +94,34 @@ class _Blocks(HTMLParser):
         last = self.open[-1].tag
         if tag == "body" or last == "head" and tag not in _IN_HEAD or last == "title" and tag not in _IN_HEAD | INLINE:
             self._end_head()
-        if tag == "br":
-            self.text.append(" ")
+        if tag in ("br", "mtd") or tag == "mn" and self.text and self.text[-1][-1:].isdigit():
+            self.text.append(" ")  # so that the numbers of a fraction, power or matrix don't run together
         if tag == "a":
             self.links += 1
         if tag in INLINE and not self._named(attrs):
             return
-        if tag not in INLINE:
+        inline = self._inline(tag)
+        if not inline:
             self.end_block()
+            if self.open[-1].math:
+                self._close({"math"}, frozenset())
         if tag in VOID:
             return
-        if tag in _ENDS_P:
+        if inline:
+            pass
+        elif tag in _ENDS_P:
             self._close({"p"}, _HOLDS_ITEMS | {"div", "td", "th", "li", "section", "article"})
         elif tag in _ITEMS:
             self._close(_ITEMS[tag], _HOLDS_ITEMS)
         above = self.open[-1]
         self.count += 1
-        self.open.append(_Open(tag, self.count, self._evidence(tag, attrs, above.evidence), above.hidden or tag in HIDDEN or _is_hidden(attrs)))
+        hidden = above.hidden or tag in HIDDEN or _is_hidden(attrs) or above.math and tag in ("annotation", "annotation-xml")
+        self.open.append(_Open(tag, self.count, self._evidence(tag, attrs, above.evidence), hidden, above.math or tag == "math"))
+
+    def _inline(self, tag: str) -> bool:
+        """Whether a tag leaves the block of text open; all tags of a formula do, also those of its hidden annotations."""
+        last = self.open[-1]
+        return tag in INLINE or tag == "math" or last.math and (last.hidden or tag not in _ENDS_MATH)
 
     def _named(self, attrs: list[tuple[str, str | None]]) -> bool:
         return any(k in ("class", "id", "role", "hidden", "style") for k, _ in attrs)
@@ -151,7 +165,7 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = max(0, self.links - 1)
-        if tag not in INLINE:
+        if not self._inline(tag):
             self.end_block()
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag == tag:

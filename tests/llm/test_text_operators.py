@@ -209,6 +209,14 @@ def test_main_text_keeps_sections_named_after_their_heading():
     assert main_text.extract(f'<body><h2 id="search-algorithms">Search algorithms</h2><p>{text} {text}</p>') == f"Search algorithms\n{text} {text}"
 
 
+def test_main_text_keeps_formulas_in_their_sentence():
+    notes = ('<annotation-xml encoding="MathML-Content"><apply><plus/><ci>n</ci><p>n</p></apply></annotation-xml>'
+             '<annotation encoding="application/x-tex">\\frac{n}{2}</annotation>')
+    page = (f'<article><p>Let <math class="inline"><semantics><mrow><mi>n</mi><mo>+</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow>{notes}</semantics></math>'
+            ' be the number of steps.</p><p>Here <math><mi>k</mi> is open.</p><p>The end.</p></article>')
+    assert main_text.extract(page) == "Let n+1 2 be the number of steps.\nHere k is open.\nThe end."
+
+
 def test_minimum_cut_is_minimal():
     import itertools
     import random
