@@ -36,6 +36,13 @@ class Rule:
     least: int = 1
 
 
+#: What follows the first line of a private key: all up to the matching last line or, without one, headers and lines of
+#: base64. Line breaks may be escaped, as in JSON. Repeats are possessive, so that long texts are read once.
+_BREAK = r"(?:\s|\\[nr])++"
+_KEY = (r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END \1PRIVATE KEY-----"
+        rf"|(?:{_BREAK}[A-Za-z-]++:\x20[^\n\\]*+)*+(?:{_BREAK}[A-Za-z0-9+/]{{16,}}+={{0,2}}+)++"
+        rf"(?:{_BREAK}(?:(?:[A-Za-z0-9+/=]{{4}})++(?![^\s\\\"'])|[A-Za-z0-9+/]++$))?)?")
+
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", "AKIA[A-Z0-9]+", 0, 20),
@@ -43,7 +50,7 @@ RULES = (
     Rule("hosting", "gh[opsu]_[A-Za-z0-9]+", 0, 40),
     Rule("chat", "xox[abps]-[A-Za-z0-9-]+", 0, 20),
     Rule("signed", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-    Rule("private", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private", r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----" + _KEY),
 )
 
 

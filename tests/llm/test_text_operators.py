@@ -131,6 +131,18 @@ def test_secrets_match_a_plain_search(spark, odd, empty):
     assert secrets.find_secrets(odd).count() == 10 and secrets.find_secrets(empty).count() == 0
 
 
+def test_private_keys_are_found_whole(spark):
+    # The keys are made up for the test.
+    lines = "\n".join(["MIIEow+/" * 8] * 30 + ["abcdEFG="])
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    keys = [f"{first}\n{lines}\n{last}", f"{first}\n{headers}{lines}\n{last}", f"{first}\n{lines}\n{last}".replace("\n", "\\n"),
+            f"{first}\n{lines}", f"{first}\n{headers}{lines}", first]
+    docs = spark.createDataFrame([(k, f"before {key}\nThanks - and {keys[0]} after") for k, key in enumerate(keys)], "doc_id bigint, text string")
+    for row in secrets.find_secrets(docs).join(docs, "doc_id").collect():
+        assert [row.text[s.start:s.end] for s in row.secrets if s.kind == "private"] == [keys[row.doc_id], keys[0]]
+
+
 def test_mandatory_trigrams():
     sets = lambda pattern: [[set(s) for s in clause] for clause in secrets.mandatory_trigrams(pattern)]
     assert sets("abcd[0-9]+xyz") == [[{"abc", "bcd"}], [{"xyz"}]]
