@@ -104,7 +104,30 @@ def read_parquet_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, names: list[str] | None = None, sep: str = ",",
-             encoding: str = "UTF-8") -> DataFrame:
+             encoding: str = "UTF-8", schema: StructType | None = None) -> DataFrame:
+    """Read a CSV file (or folder) with a header row.
+
+    With ``schema`` the columns are named by position and typed; text that
+    doesn't fit its type is null. With only ``names`` they are named by
+    position and stay text. With neither, names come from the header and types
+    from the values. Padded numbers count as numbers; text is kept as typed.
+    """
+    if schema is None and names is not None:
+        return read_csv_text(spark, path, names, sep, encoding)
+    if schema is None:
+        schema = spark.read.option("header", True).option("inferSchema", True) \
+            .option("sep", sep).option("encoding", encoding) \
+            .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True).csv(path).schema
+    names = schema.fieldNames() if names is None else names
+    if len(names) != len(schema):
+        raise SchemaMismatch(f"{path}: {len(names)} names for {len(schema)} typed columns")
+    text = read_csv_text(spark, path, [f"c{k}" for k in range(len(schema))], sep, encoding)
+    return text.select(*[_typed(F.col(f"c{k}"), StringType(), f.dataType).alias(name)
+                         for k, (name, f) in enumerate(zip(names, schema.fields))])
+
+
+def read_csv_text(spark: SparkSession, path: str, names: list[str] | None = None, sep: str = ",",
+                  encoding: str = "UTF-8") -> DataFrame:
     """Read a CSV file (or folder) with a header row, every column as text.
 
     With ``names`` the columns are renamed by position and the header's width
@@ -129,7 +152,7 @@ def read_csv(spark: SparkSession, path: str, names: list[str] | None = None, sep
 def read_semicolon_csv(spark: SparkSession, path: str, names: list[str] | None = None,
                        encoding: str = "UTF-8") -> DataFrame:
     """Read a hand-kept catalog: semicolon separated, decimal commas left as text."""
-    return read_csv(spark, path, names, ";", encoding)
+    return read_csv_text(spark, path, names, ";", encoding)
 
 
 def with_file_position(df: DataFrame) -> DataFrame:
@@ -160,11 +183,11 @@ def read_csv_table(spark: SparkSession, path: str, table: str, encoding: str = "
     sep = schemas.CSV_SEPARATORS[table]
     declared = schemas.INPUTS[table].fieldNames()
     if table in ("centrales", "lineas"):
-        raw = read_csv(spark, path, None, sep, encoding)
+        raw = read_csv_text(spark, path, None, sep, encoding)
         check_columns(raw, table, exact=False)
         return conform(raw.select(*declared), table)
     positional = [c for c in declared if c != "src_pos"]
-    raw = read_csv(spark, path, positional, sep, encoding)
+    raw = read_csv_text(spark, path, positional, sep, encoding)
     if "src_pos" in declared:
         raw = with_file_position(raw)
     return conform(raw, table)

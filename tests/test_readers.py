@@ -2,9 +2,10 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from hydrogrid import schemas
-from hydrogrid.sources import SchemaMismatch, conform
+from hydrogrid.sources import SchemaMismatch, conform, readers
 
 
 def test_extra_or_missing_columns_fail(spark, data_dir):
@@ -41,3 +42,15 @@ def test_malformed_result_values_fail(spark):
     for change in ({"CMgBar": "12;5"}, {"time": "x2"}):
         with pytest.raises(Exception, match="result value is not a number"):
             read(**change)
+
+
+def test_csv_types_are_inferred_or_given(spark, scratch):
+    path = f"{scratch}/t.csv"
+    with open(path, "w") as out:
+        out.write("id,cost.mean,name\n  7,1.5, a \n8,,b\n")
+    found = readers.read_csv(spark, path)
+    assert found.dtypes == [("id", "int"), ("cost.mean", "double"), ("name", "string")]
+    assert [tuple(r) for r in found.collect()] == [(7, 1.5, " a "), (8, None, "b")]
+    given = StructType([StructField("n", LongType()), StructField("cost", StringType()), StructField("x", DoubleType())])
+    assert [tuple(r) for r in readers.read_csv(spark, path, schema=given).collect()] == [(7, "1.5", None), (8, None, None)]
+    assert {t for _, t in readers.read_csv(spark, path, ["a", "b", "c"]).dtypes} == {"string"}
