@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrogrid.llm import byte_bpe, main_text, mixing, near_duplicates, neighbours, piece_bpe, repeated_lines, secrets, toxicity
+from hydrogrid.llm import byte_bpe, lexical_search, main_text, mixing, near_duplicates, neighbours, piece_bpe, repeated_lines, secrets, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,6 +37,11 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return byte_bpe.round_trip(_table(spark, folder, "documents"), byte_bpe.Vocabulary.load())
 
 
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that score highest for the terms of every benchmark item."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The same for the tokens of a SentencePiece vocabulary."""
     return piece_bpe.round_trip(_table(spark, folder, "documents"), piece_bpe.Vocabulary.load())
