@@ -3,8 +3,8 @@
 Parquet tables carry their own column names and ``src_pos``; they are checked
 against the declared column set and cast to the declared types. CSV result
 files are bound by position (the model's headers are not reliable), their
-width is checked against the header, and ``src_pos`` is derived from each
-row's place in its file.
+width is checked against the header, and ``src_pos`` is each record's place in
+its files.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from hydrogrid import schemas
+from hydrogrid.functions.numbers import KINDS, kind_place
+from hydrogrid.sources.csv_records import charset, csv_records, with_fields
 
 
 class SchemaMismatch(ValueError):
@@ -103,6 +105,31 @@ def read_parquet_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform(df, table)
 
 
+def csv_header(spark: SparkSession, path: str, table: str | None = None, encoding: str = "UTF-8", sep: str = ",") -> list[str]:
+    """Column names of a CSV file, from its header; for a study's table, the declared ones where they bind by position.
+
+    Fails if the header doesn't suit the table.
+    """
+    header = spark.read.option("header", True).option("sep", schemas.CSV_SEPARATORS.get(table, sep)).option("escape", '"') \
+        .option("encoding", charset(encoding)).csv(path).columns
+    if table is None:
+        return header
+    declared = [c for c in schemas.INPUTS[table].fieldNames() if c != "src_pos"]
+    if table not in schemas.EXACT_COLUMNS:
+        if set(declared) - set(header):
+            raise SchemaMismatch(f"{path}: header {header} lacks some of {declared}")
+        return header
+    if len(header) != len(declared):
+        raise SchemaMismatch(f"{path}: header has {len(header)} columns, expected {len(declared)}")
+    return declared
+
+
+def column_types(text: DataFrame) -> StructType:
+    """The narrowest type that fits every value of each text column: int, bigint, double, else string; one pass over all rows."""
+    places = text.agg(*[F.max(kind_place(F.col(f"`{c}`"))) for c in text.columns]).first()
+    return StructType([StructField(c, StringType() if place is None else KINDS[place]) for c, place in zip(text.columns, places)])
+
+
 def read_csv(spark: SparkSession, path: str, names: list[str] | None = None, sep: str = ",",
              encoding: str = "UTF-8", schema: StructType | None = None) -> DataFrame:
     """Read a CSV file (or folder) with a header row.
@@ -110,43 +137,33 @@ def read_csv(spark: SparkSession, path: str, names: list[str] | None = None, sep
     With ``schema`` the columns are named by position and typed; text that
     doesn't fit its type is null. With only ``names`` they are named by
     position and stay text. With neither, names come from the header and types
-    from the values. Padded numbers count as numbers; text is kept as typed.
+    from the values. Padded numbers count as numbers; text is kept as written.
     """
     if schema is None and names is not None:
         return read_csv_text(spark, path, names, sep, encoding)
-    if schema is None:
-        schema = spark.read.option("header", True).option("inferSchema", True) \
-            .option("sep", sep).option("encoding", encoding) \
-            .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True).csv(path).schema
-    names = schema.fieldNames() if names is None else names
-    if len(names) != len(schema):
+    if schema is not None and names is not None and len(names) != len(schema):
         raise SchemaMismatch(f"{path}: {len(names)} names for {len(schema)} typed columns")
-    text = read_csv_text(spark, path, [f"c{k}" for k in range(len(schema))], sep, encoding)
-    return text.select(*[_typed(F.col(f"c{k}"), StringType(), f.dataType).alias(name)
-                         for k, (name, f) in enumerate(zip(names, schema.fields))])
+    text = read_csv_text(spark, path, schema and schema.fieldNames(), sep, encoding)
+    schema = column_types(text) if schema is None else schema
+    return text.select(*[_typed(F.col(f"`{f.name}`"), StringType(), f.dataType).alias(name)
+                         for name, f in zip(names or text.columns, schema.fields)])
 
 
 def read_csv_text(spark: SparkSession, path: str, names: list[str] | None = None, sep: str = ",",
-                  encoding: str = "UTF-8") -> DataFrame:
-    """Read a CSV file (or folder) with a header row, every column as text.
+                  encoding: str = "UTF-8", position: bool = False) -> DataFrame:
+    """Read a CSV file (or folder) with a header row, every column as text, an empty field as null.
 
     With ``names`` the columns are renamed by position and the header's width
-    must equal ``len(names)``. Values are kept exactly as typed; padded numbers
-    such as ``"  7"`` still parse because casting text to a number ignores
-    surrounding white space.
+    must equal ``len(names)``. Values are kept exactly as written, also quotes
+    and line breaks in quoted fields; padded numbers such as ``"  7"`` still
+    parse because casting text to a number ignores surrounding white space.
+    With ``position``, ``src_pos`` orders the rows as in their files.
     """
-    header_cols = spark.read.option("header", True).option("sep", sep) \
-        .option("encoding", encoding).csv(path).columns
-    if names is not None and len(header_cols) != len(names):
-        raise SchemaMismatch(f"{path}: header has {len(header_cols)} columns, expected {len(names)}")
-    cols = names if names is not None else header_cols
-    text_schema = StructType([StructField(c, StringType(), True) for c in cols])
-    return (spark.read.schema(text_schema)
-            .option("header", True).option("sep", sep).option("encoding", encoding)
-            .option("enforceSchema", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "PERMISSIVE")
-            .csv(path))
+    header = csv_header(spark, path, None, encoding, sep)
+    if names is not None and len(header) != len(names):
+        raise SchemaMismatch(f"{path}: header has {len(header)} columns, expected {len(names)}")
+    fields = with_fields(csv_records(spark, path, encoding), [f"c{k}" for k in range(len(header))], sep)
+    return fields.select(*[F.col(f"c{k}").alias(c) for k, c in enumerate(names or header)], *(["src_pos"] if position else []))
 
 
 def read_semicolon_csv(spark: SparkSession, path: str, names: list[str] | None = None,
@@ -155,39 +172,13 @@ def read_semicolon_csv(spark: SparkSession, path: str, names: list[str] | None =
     return read_csv_text(spark, path, names, ";", encoding)
 
 
-def with_file_position(df: DataFrame) -> DataFrame:
-    """Add ``src_pos``: a bigint that orders rows as they appear in their files.
-
-    Files are numbered in path order (``file ordinal << 40``). Within a file a
-    row's key is the byte offset of its split plus its row count within the
-    task. Spark starts a new task for every full-size split, so these ranges
-    never overlap and grow along the file; files must be under 1 TiB. Must be
-    applied directly on a scan, before any filter.
-    """
-    # Local paths are listed as file:///x but scanned as file:/x; compare one form.
-    files = sorted(re.sub(r"^file:/+", "file:/", f) for f in df.inputFiles())
-    scanned = F.regexp_replace(F.col("_metadata.file_path"), "^file:/+", "file:/")
-    ordinal = F.array_position(F.array(*[F.lit(f) for f in files]), scanned) - 1
-    row_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    return df.withColumn(
-        "src_pos",
-        F.shiftleft(ordinal.cast("long"), 40) + F.col("_metadata.file_block_start") + row_in_task)
-
-
 def read_csv_table(spark: SparkSession, path: str, table: str, encoding: str = "UTF-8") -> DataFrame:
     """Read one study table from the model's CSV layout, checked and typed.
 
     Result tables and attribute catalogs bind by position; the key catalogs
     (``centrales``, ``lineas``) bind by header name.
     """
-    sep = schemas.CSV_SEPARATORS[table]
+    names = csv_header(spark, path, table, encoding)
     declared = schemas.INPUTS[table].fieldNames()
-    if table in ("centrales", "lineas"):
-        raw = read_csv_text(spark, path, None, sep, encoding)
-        check_columns(raw, table, exact=False)
-        return conform(raw.select(*declared), table)
-    positional = [c for c in declared if c != "src_pos"]
-    raw = read_csv_text(spark, path, positional, sep, encoding)
-    if "src_pos" in declared:
-        raw = with_file_position(raw)
-    return conform(raw, table)
+    text = read_csv_text(spark, path, names, schemas.CSV_SEPARATORS[table], encoding, position="src_pos" in declared)
+    return conform(text.select(*declared), table)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from hydrogrid.sources.readers import read_csv, with_file_position
+from hydrogrid.sources.readers import read_csv_text
 
 
 def test_positions_follow_file_order_across_splits(spark, scratch):
@@ -14,8 +14,8 @@ def test_positions_follow_file_order_across_splits(spark, scratch):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     try:
-        df = with_file_position(read_csv(spark, scratch, ["k", "v"]))
-        assert df.rdd.getNumPartitions() > 6
+        df = read_csv_text(spark, scratch, ["k", "v"], position=True)
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 6
         rows = df.select(F.col("k").cast("int"), F.col("v").cast("int"), "src_pos").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
