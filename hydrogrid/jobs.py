@@ -321,6 +321,10 @@ def cascade_generation(spark: SparkSession, case_dir: str | Case) -> DataFrame:
     return network.cascade_generation(_case(spark, case_dir))
 
 
+def reservoir_energy(spark: SparkSession, case_dir: str | Case) -> DataFrame:
+    return network.reservoir_energy(_case(spark, case_dir))
+
+
 # -- data quality --------------------------------------------------------------
 def result_duplicates(spark: SparkSession, case_dir: str | Case) -> DataFrame:
     return quality.result_duplicates(_case(spark, case_dir))

@@ -216,3 +216,29 @@ def cascade_generation(case: Case) -> DataFrame:
     return (ser.generator_series(case).join(members, "id")
             .groupBy("scenario", "time", "root")
             .agg(F.count(F.lit(1)).alias("plants"), F.sum("CenPgen").alias("generation")))
+
+
+def reservoir_energy(case: Case) -> DataFrame:
+    """Energy stored in each reservoir, start and end, counting every plant that its water passes on the way down.
+
+    id, name, plants (on the path, the reservoir's own included), water_yield (sum of their efficiencies),
+    start_energy and end_energy (volume above the least one, times water_yield). A null on the path makes
+    the yield null; a path that meets a plant twice has neither plants nor yield. Of rows that share an id,
+    the least counts. Each round doubles the stretch of the path that a plant has summed up.
+    """
+    plants = case.generator_info.groupBy("id").agg(F.min(F.struct(
+        "CenName", "efficiency", "VembIn", "VembFin", "VembMin", "serie_hidro_gen")).alias("p")).select("id", "p.*")
+    links = plants.where(_real_bus(F.col("serie_hidro_gen"))).select("id", F.col("serie_hidro_gen").alias("next")) \
+        .join(plants.select(F.col("id").alias("next")), "next", "left_semi")
+    state = _checkpoint(plants.join(links, "id", "left").select("id", "next", F.lit(1).alias("plants"), F.col("efficiency").alias("water_yield")))
+    longest, reach = state.count(), 1
+    while reach <= longest and not state.where("next is not null").isEmpty():
+        ahead = state.select(F.col("id").alias("next"), F.col("next").alias("then"), F.col("plants").alias("more"), F.col("water_yield").alias("below"))
+        state = _checkpoint(state.join(ahead, "next", "left").select(
+            "id", F.col("then").alias("next"), (F.col("plants") + F.coalesce("more", F.lit(0))).alias("plants"),
+            F.when(F.isnull("next"), F.col("water_yield")).otherwise(F.col("water_yield") + F.col("below")).alias("water_yield")))
+        reach *= 2
+    ended = lambda c: F.when(F.isnull("next"), F.col(c)).alias(c)
+    energy = lambda volume: (F.col(volume) - F.col("VembMin")) * F.col("water_yield")
+    return plants.where("VembIn is not null or VembFin is not null").join(state.select("id", ended("plants"), ended("water_yield")), "id") \
+        .select("id", F.col("CenName").alias("name"), "plants", "water_yield", energy("VembIn").alias("start_energy"), energy("VembFin").alias("end_energy"))

@@ -24,7 +24,8 @@ def statement(name: str) -> str:
         used = [u.strip() for u in first.split(":", 1)[1].split(",")]
         ctes = ",\n".join(f"{u} AS ({statement(u)})" for u in used)
         body = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
-        if body.lstrip().upper().startswith("WITH "):
-            return f"WITH {ctes},\n{body.lstrip()[5:]}"
+        for start in ("WITH RECURSIVE ", "WITH "):
+            if body.lstrip().upper().startswith(start):
+                return f"{start}{ctes},\n{body.lstrip()[len(start):]}"
         return f"WITH {ctes}\n{body}"
     return text

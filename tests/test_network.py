@@ -103,3 +103,24 @@ def test_cascades_match_brute_force(spark):
     got = {r["id"]: (r["root"], r["depth"], r["upstream"])
            for r in network.hydro_cascades(_case(spark, links=links)).collect()}
     assert got == expected
+
+
+def test_reservoir_energy_matches_a_walk_down_the_river(spark):
+    # Made-up plants: id, next plant, efficiency, first and last volume. 7 -> 8 -> 9 -> 8 is a circle; 5 has no efficiency.
+    plants = [(1, 2, 0.5, 10.0, 4.0), (2, 3, 1.5, None, None), (3, 0, 2.0, 7.0, None), (4, 5, 1.0, 3.0, 3.0), (5, 3, None, None, None),
+              (6, 99, 1.0, None, 2.0), (7, 8, 1.0, 5.0, 5.0), (8, 9, 1.0, 5.0, 5.0), (9, 8, 1.0, None, None), *[(k, k + 1, 0.25, 2.0, 2.0) for k in range(20, 57)]]
+    text = lambda x: None if x is None else str(x).replace(".", ",")
+    rows = [(k, f"G {k}", "Embalse", "1", text(e), 1, nxt, 0, "0", "10", text(a), text(b), "1", None, None) for k, nxt, e, a, b in plants]
+    case = Case.from_frames(spark, centralesinfo=spark.createDataFrame(rows, GEN_COLS))
+    known, wanted = {p[0]: p for p in plants}, {}
+    for k, _, _, first, last in plants:
+        path = []
+        while k in known and k not in path:
+            path.append(k)
+            k = known[k][1]
+        efficiencies = [known[p][2] for p in path]
+        total = None if k in path or None in efficiencies else sum(efficiencies)
+        energy = [None if total is None or v is None else (v - 1) * total for v in (first, last)]
+        if first is not None or last is not None:
+            wanted[path[0]] = (f"G{path[0]}", None if k in path else len(path), total, *energy)
+    assert {r.id: tuple(r)[1:] for r in network.reservoir_energy(case).collect()} == wanted
