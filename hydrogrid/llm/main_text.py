@@ -9,10 +9,11 @@ minimum cut is the labelling of least total cost: a doubtful block goes with its
 from __future__ import annotations
 
 import re
-from collections import deque
-from collections.abc import Iterator, Sequence
+from collections import Counter, deque
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,15 +50,32 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LINKS, _LENGTH, _PROSE, _CONSTANT = -4.0, 0.5, 1.0, -1.0
 #: Edge between neighbouring blocks of one parent; it halves with every step apart in the tree.
 TIE = 1.5
-_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_PARTS = re.compile(r"[\s_-]+")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: After one of these, the rest of a class says what the element's page or article has or is about, not what the element is.
+_ABOUT = frozenset("has have no not with without hide show category cat tag topic type format term status author".split())
+
+
+def _names(value: str) -> Iterator[str]:
+    """What the classes or ids of an attribute call their element: each as a whole, and its words."""
+    for name in value.split():
+        words = [w.lower() for w in _WORD.findall(name)]
+        yield name.lower()
+        for word in words:
+            if word in _ABOUT:
+                break
+            yield word
 
 
 @dataclass
 class Block:
+    """A block of text: how much of it is links, the depth of its element in the tree, how many of the elements
+    around it also hold the block before, and the number of the element around its own."""
+
     text: str
     linked: int
-    path: tuple[int, ...]
+    depth: int
+    shared: int
+    parent: int
     evidence: float
 
 
@@ -81,15 +99,31 @@ class _Blocks(HTMLParser):
         self.open: list[_Open] = [_Open("", 0, 0.0, False)]
         self.text: list[str] = []
         self.linked = self.links = self.count = 0
-        #: Numbers of the sections whose id names boilerplate; their share of links decides.
-        self.doubtful: set[int] = set()
+        self.lowest = 0  # least number of open elements since the last block
+        self.tags: Counter[str] = Counter()
+        #: First block and end of elements that may be boilerplate, by number. The share of links decides on sections of an
+        #: article, what else the page holds on other elements.
+        self.lists: dict[int, list[int]] = {}
+        self.wrappers: dict[int, list[int]] = {}
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.found.append(Block(text, self.linked, tuple(o.number for o in self.open), self.open[-1].evidence))
+            parent = self.open[-2].number if len(self.open) > 1 else 0
+            self.found.append(Block(text, self.linked, len(self.open), self.lowest, parent, self.open[-1].evidence))
+            self.lowest = len(self.open)
         self.text, self.linked = [], 0
 
+    def end_elements(self, first: int) -> None:
+        """End the open elements from the given place on."""
+        for element in self.open[first:]:
+            self.tags[element.tag] -= 1
+            for doubtful in (self.lists, self.wrappers):
+                if element.number in doubtful:
+                    doubtful[element.number][1] = len(self.found)
+        del self.open[first:]
+        self.lowest = min(self.lowest, first)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         last = self.open[-1].tag
         if tag == "body" or last == "head" and tag not in _IN_HEAD or last == "title" and tag not in _IN_HEAD | INLINE:
@@ -117,6 +151,7 @@ class _Blocks(HTMLParser):
         self.count += 1
         hidden = above.hidden or tag in HIDDEN or _is_hidden(attrs) or above.math and tag in ("annotation", "annotation-xml")
         self.open.append(_Open(tag, self.count, self._evidence(tag, attrs, above.evidence), hidden, above.math or tag == "math"))
+        self.tags[tag] += 1
 
     def _inline(self, tag: str) -> bool:
         """Whether a tag leaves the block of text open; all tags of a formula do, also those of its hidden annotations."""
@@ -129,14 +164,14 @@ class _Blocks(HTMLParser):
     def _end_head(self) -> None:
         for k, element in enumerate(self.open):
             if element.tag in ("head", "title"):
-                del self.open[k:]
+                self.end_elements(k)
                 return
 
     def _close(self, tags: set[str], until: frozenset[str] | set[str]) -> None:
         """End open elements up to the nearest one of ``tags``, if none of ``until`` stands before it."""
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag in tags:
-                del self.open[k:]
+                self.end_elements(k)
                 return
             if self.open[k].tag in until:
                 return
@@ -146,18 +181,20 @@ class _Blocks(HTMLParser):
         weight = TAG_WEIGHTS.get(tag, 0.0)
         if tag == "header" and above > 0:
             weight = 0.0  # the heading of an article
+        if tag == "form":
+            self.wrappers[self.count] = [len(self.found)] * 2
+            weight = 0.0  # some pages stand in one form as a whole
         for key, value in attrs:
             if key == "role" and value:
                 weight += ROLE_WEIGHTS.get(value.strip().lower(), 0.0)
             elif key in ("class", "id") and value and tag != "body":
-                names = {n.lower() for part in _PARTS.split(value) for n in (part, *_NAME.findall(part))}
-                known = [NAME_WEIGHTS[n] for n in names if n in NAME_WEIGHTS and not (n == "header" and above > 0)]
+                known = [NAME_WEIGHTS[n] for n in _names(value) if n in NAME_WEIGHTS and not (n == "header" and above > 0)]
                 if key == "id" and min(known, default=0.0) < 0:
-                    # Ids of headings and of an article's sections are often made from the heading's words.
+                    # Ids of headings and sections are often made from the heading's words.
                     if tag in _HEADINGS:
                         continue
-                    if above > 0 and _is_section(tag, attrs):
-                        self.doubtful.add(self.count)
+                    if _is_section(tag, attrs):
+                        (self.lists if above > 0 else self.wrappers)[self.count] = [len(self.found)] * 2
                         continue
                 weight += min(known, default=0.0) if min(known, default=0.0) < 0 else max(known, default=0.0)
         return max(-14.0, min(8.0, above + weight))
@@ -167,9 +204,9 @@ class _Blocks(HTMLParser):
             self.links = max(0, self.links - 1)
         if not self._inline(tag):
             self.end_block()
-        for k in range(len(self.open) - 1, 0, -1):
+        for k in range(len(self.open) - 1 if self.tags[tag] else 0, 0, -1):
             if self.open[k].tag == tag:
-                del self.open[k:]
+                self.end_elements(k)
                 break
             if tag in INLINE and self.open[k].tag not in INLINE:
                 break
@@ -197,21 +234,37 @@ def blocks_of(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    if parser.doubtful:
-        _judge_sections(parser.found, parser.doubtful)
+    parser.end_elements(1)
+    _judge_lists(parser.found, parser.lists.values())
+    _judge_wrappers(parser.found, parser.wrappers.values())
     return parser.found
 
 
-def _judge_sections(blocks: Sequence[Block], doubtful: set[int]) -> None:
-    """Count the text of those sections as boilerplate that are links for the most part."""
-    balance = dict.fromkeys(doubtful, 0)
-    for block in blocks:
-        for number in doubtful.intersection(block.path):
-            balance[number] += 2 * min(block.linked, len(block.text)) - len(block.text)
-    lists = {number for number, more in balance.items() if more > 0}
-    for block in blocks:
-        if not lists.isdisjoint(block.path):
+def _mark(blocks: Sequence[Block], spans: Iterable[Sequence[int]]) -> None:
+    """Count the blocks of all spans as boilerplate; spans come in order of their starts."""
+    done = 0
+    for start, end in spans:
+        for block in blocks[max(start, done):end]:
             block.evidence = max(-14.0, block.evidence - 14.0)
+        done = max(done, end)
+
+
+def _judge_lists(blocks: Sequence[Block], sections: Iterable[Sequence[int]]) -> None:
+    """Count sections as boilerplate that are links for the most part."""
+    more = [0, *accumulate(2 * min(b.linked, len(b.text)) - len(b.text) for b in blocks)]
+    _mark(blocks, [(start, end) for start, end in sections if more[end] > more[start]])
+
+
+def _judge_wrappers(blocks: Sequence[Block], elements: Iterable[Sequence[int]]) -> None:
+    """Count elements as boilerplate unless they hold all content of the page; of nested ones the outermost is judged first."""
+    content = [0, *accumulate(content_score(b) > 0 for b in blocks)]
+    left, done, marked = content[-1], 0, []
+    for start, end in elements:
+        inside = content[end] - content[start]
+        if start >= done and left > inside:
+            marked.append((start, end))
+            left, done = left - inside, end
+    _mark(blocks, marked)
 
 
 def content_score(block: Block) -> float:
@@ -226,13 +279,10 @@ def ties(blocks: Sequence[Block]) -> list[tuple[int, int, float]]:
     edges, last = [], {}
     for k, block in enumerate(blocks):
         if k:
-            before = blocks[k - 1].path
-            same = next((i for i, (a, b) in enumerate(zip(before, block.path)) if a != b), min(len(before), len(block.path)))
-            edges.append((k - 1, k, TIE * 0.5 ** max(0, len(before) + len(block.path) - 2 * same - 2)))
-        parent = block.path[-2] if len(block.path) > 1 else 0
-        if parent in last and last[parent] < k - 1:
-            edges.append((last[parent], k, TIE / 2))
-        last[parent] = k
+            edges.append((k - 1, k, TIE * 0.5 ** max(0, blocks[k - 1].depth + block.depth - 2 * block.shared - 2)))
+        if block.parent in last and last[block.parent] < k - 1:
+            edges.append((last[block.parent], k, TIE / 2))
+        last[block.parent] = k
     return edges
 
 
@@ -283,7 +333,10 @@ def minimum_cut(scores: Sequence[float], edges: Sequence[tuple[int, int, float]]
 def extract(html: str) -> str:
     """The main text of a page, a line for each block."""
     blocks = blocks_of(html)
-    kept = minimum_cut([content_score(b) for b in blocks], ties(blocks))
+    scores = [content_score(b) for b in blocks]
+    kept = minimum_cut(scores, ties(blocks))
+    if not any(kept):  # the surroundings don't outvote all that looks like content by itself
+        kept = [score > 0 for score in scores]
     return "\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 

@@ -221,6 +221,26 @@ def test_main_text_keeps_sections_named_after_their_heading():
     assert main_text.extract(f'<body><h2 id="search-algorithms">Search algorithms</h2><p>{text} {text}</p>') == f"Search algorithms\n{text} {text}"
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="site-main has-sidebar">', '<div class="content no-sidebar">', '<article class="post category-legal">',
+    '<article class="post tag-social-media">', '<div class="layout-with-sidebar">', "<form action=/>", '<section id="discussion">'])
+def test_main_text_survives_wrappers_that_name_boilerplate(wrapper):
+    text = "This only paragraph of the page is long enough to be read as prose."
+    side = '<div class="sidebar"><p>Latest posts from our friends, long enough to look like prose.</p></div>'
+    for page in (f"{wrapper}<p>{text}</p>", f"<body>{wrapper}<h1>A title</h1><p>{text}</p>{side}<form><p>Get all our news by mail, sign up here today.</p></form>"):
+        assert main_text.extract(page) in (text, f"A title\n{text}")
+
+
+def test_deeply_nested_pages_take_linear_time():
+    import time
+    def seconds(depth):
+        start = time.process_time()
+        assert main_text.extract("<div>word</foo>" * depth + "<p>The paragraph at the end of all this is long enough for prose.").endswith("prose.")
+        return time.process_time() - start
+    seconds(1000)
+    assert seconds(16_000) < 12 * seconds(4000)
+
+
 def test_main_text_keeps_formulas_in_their_sentence():
     notes = ('<annotation-xml encoding="MathML-Content"><apply><plus/><ci>n</ci><p>n</p></apply></annotation-xml>'
              '<annotation encoding="application/x-tex">\\frac{n}{2}</annotation>')
