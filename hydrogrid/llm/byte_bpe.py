@@ -19,14 +19,14 @@ import heapq
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrogrid.llm.words import span_hasher, text_slices
+from hydrogrid.llm.words import text_slices
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -38,7 +38,7 @@ FRESH, LETTERS, NUMBERS, OTHERS, SPACES, PREFIXED, ONE_LETTER, TWO_LETTERS = ran
 _WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Pieces of more bytes are merged one by one, others together.
 _LONG_PIECE = 48
-_CACHED_PIECES = 1 << 19
+_CACHED_PIECES = 1 << 18
 _NEVER = np.int32(2**31 - 1)
 
 
@@ -153,6 +153,11 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.ranks[at], _NEVER)
 
+    @cached_property
+    def pair_ranks(self) -> dict[tuple[int, int], int]:
+        """The token that each pair makes, by pair; made when a long piece needs it."""
+        return dict(zip(zip((self.pairs >> 32).tolist(), (self.pairs & 0xFFFFFFFF).tolist()), self.ranks.tolist()))
+
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes of all tokens, end to end."""
         sizes = self.sizes[ids]
@@ -203,7 +208,7 @@ def _merge_alone(vocabulary: Vocabulary, piece: np.ndarray) -> np.ndarray:
     """Tokens of one long piece: a queue of possible merges over a linked list."""
     token = vocabulary.bytes[piece].tolist()
     after, before = [*range(1, len(token)), -1], [*range(-1, len(token) - 1)]
-    known = _pair_ranks(vocabulary)
+    known = vocabulary.pair_ranks
     queue = [(known[p], k, *p) for k, p in enumerate(zip(token, token[1:])) if p in known]
     heapq.heapify(queue)
     while queue:
@@ -220,16 +225,6 @@ def _merge_alone(vocabulary: Vocabulary, piece: np.ndarray) -> np.ndarray:
     return np.array([t for t in token if t >= 0], np.int32)
 
 
-_PAIR_RANKS: dict[int, dict[tuple[int, int], int]] = {}
-
-
-def _pair_ranks(vocabulary: Vocabulary) -> dict[tuple[int, int], int]:
-    if id(vocabulary) not in _PAIR_RANKS:
-        pairs = zip((vocabulary.pairs >> 32).tolist(), (vocabulary.pairs & 0xFFFFFFFF).tolist())
-        _PAIR_RANKS[id(vocabulary)] = dict(zip(pairs, vocabulary.ranks.tolist()))
-    return _PAIR_RANKS[id(vocabulary)]
-
-
 class Encoder:
     """Encodes slices of texts; remembers the tokens of pieces it has met."""
 
@@ -238,34 +233,30 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.hashes, self.where, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.tokens = np.zeros(0, np.int32)
+        self.pieces: dict[bytes, int] = {}
+        self.where, self.counts, self.tokens = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
-    def _learn(self, data: np.ndarray, first: np.ndarray, size: np.ndarray, hashes: np.ndarray) -> None:
-        short = size <= _LONG_PIECE
+    def _learn(self, pieces: list[bytes]) -> None:
+        size = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        data, first, short = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(size) - size, size <= _LONG_PIECE
         tokens, counts = _merge_together(self.vocabulary, data, first[short], size[short])
         alone = [_merge_alone(self.vocabulary, data[a:a + n]) for a, n in zip(first[~short], size[~short])]
         counts = np.concatenate([counts, [len(x) for x in alone]]).astype(np.int64)
-        where = np.concatenate([[0], np.cumsum(counts)[:-1]]).astype(np.int64) + len(self.tokens)
-        self.tokens = np.concatenate([self.tokens, tokens, *alone])
-        hashes = np.concatenate([self.hashes, hashes[short], hashes[~short]])
-        order = np.argsort(hashes, kind="stable")
-        self.hashes = hashes[order]
-        self.where, self.counts = np.concatenate([self.where, where])[order], np.concatenate([self.counts, counts])[order]
+        numbers = np.concatenate([np.flatnonzero(short), np.flatnonzero(~short)]).tolist()
+        self.pieces.update(zip([pieces[k] for k in numbers], range(len(self.counts), len(self.counts) + len(pieces))))
+        self.where = np.concatenate([self.where, np.cumsum(counts) - counts + len(self.tokens)])
+        self.counts, self.tokens = np.concatenate([self.counts, counts]), np.concatenate([self.tokens, tokens, *alone])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts in order, and the offsets of each text's tokens among them."""
         first = piece_starts(data, offsets, self.vocabulary.classes)
-        size = np.diff(np.append(first, len(data)))
-        hashes, example, which = np.unique(span_hasher(data)(first, first + size), return_index=True, return_inverse=True)
-        if len(self.hashes) > _CACHED_PIECES:
+        bounds = np.append(first, len(data)).astype(np.int64)
+        found = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
+        pieces = found.dictionary.to_pylist()
+        if len(self.pieces) > _CACHED_PIECES:
             self._forget()
-        at = np.searchsorted(self.hashes, hashes)
-        new = np.append(self.hashes, np.uint64(0))[at] != hashes
-        new |= at == len(self.hashes)
-        if new.any():
-            self._learn(data, first[example[new]], size[example[new]], hashes[new])
-        at = np.searchsorted(self.hashes, hashes)[which]
+        self._learn([p for p in pieces if p not in self.pieces])
+        at = np.array([self.pieces[p] for p in pieces], np.int64)[found.indices.to_numpy()]
         counts = self.counts[at]
         ends = np.cumsum(counts)
         tokens = self.tokens[np.repeat(self.where[at] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
@@ -296,7 +287,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
 
     ``ends`` holds, for every token, the UTF-8 byte offset in the text at which it ends. A null text
     counts as empty and has no tokens. Strings that look like special tokens are ordinary text.
+    Both columns take the place of input columns of their names.
     """
+    docs = docs.drop(*[c for c in ("tokens", "ends") if c != text_col])
     rows = _rows(docs, text_col)
     schema = ", ".join([f"{n} {t}" for n, t in rows.dtypes if n != "text"] + ["tokens array<int>", "ends array<int>"])
     names = [c for c in docs.columns if c != text_col]

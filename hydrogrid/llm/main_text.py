@@ -343,8 +343,10 @@ def extract(html: str) -> str:
 def main_texts(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """``pages`` with the html column replaced by ``text``, its main text; empty if there is none.
 
-    The whole page is read. A null page counts as empty. Other columns stay as they are.
+    The whole page is read. A null page counts as empty. Other columns stay as they are, but for one
+    named ``text``, whose place is taken.
     """
+    pages = pages if html_col == "text" else pages.drop("text")
     names = [f"c{k}" for k in range(len(pages.columns))]
     html = names[pages.columns.index(html_col)]
     others = [n for n in names if n != html]

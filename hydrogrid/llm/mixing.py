@@ -20,6 +20,8 @@ from hydrogrid.session import ensure_checkpoint_dir
 WORD = r"[^\x20\x09-\x0D]+"
 #: Steps over the blocks of a shard; a prime, so that they visit every block once.
 _STRIDE = 1000003
+#: Sources that should give fewer blocks are dealt single words, which are taken in one run.
+_FEW_BLOCKS = 64
 
 
 def apportion(parties: DataFrame, group: Sequence[str], key: str, votes: str, seats: str) -> DataFrame:
@@ -106,31 +108,32 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = source_targets(sizes, weights, limit) \
-        .withColumn("all", F.lit(0)) \
-        .withColumn("blocks", F.round(F.sum("source_size").over(Window.partitionBy()) / block_words).cast("bigint"))
-    sources = apportion(sources, ["all"], "number", "target", "blocks") \
-        .select("source", F.coalesce("source", F.lit("")).alias("name"), F.isnull("source").alias("unnamed"),
+        .withColumn("unit", F.when(F.col("target") < _FEW_BLOCKS * block_words, 1).otherwise(block_words)) \
+        .withColumn("blocks", F.round(F.sum("target").over(Window.partitionBy("unit")) / F.col("unit")).cast("bigint"))
+    sources = apportion(sources, ["unit"], "number", "target", "blocks") \
+        .select("unit", "source", F.coalesce("source", F.lit("")).alias("name"), F.isnull("source").alias("unnamed"),
                 "number", "source_size", "target", F.col("quota").alias("source_quota"),
                 F.ceil(F.greatest("source_size", F.lit(1)) / shard_words).alias("shards")).checkpoint()
 
     named = sized.withColumn("name", F.coalesce("source", F.lit(""))).withColumn("unnamed", F.isnull("source"))
     placed = _salted(named, sources.drop("source"), ["name", "unnamed"]) \
         .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "order"), "shards"))
-    shards = placed.groupBy("number", "shard").agg(F.sum("size").alias("words"), F.first("source_quota").alias("source_quota"))
+    shards = placed.groupBy("number", "shard").agg(F.sum("size").alias("words"), F.first("source_quota").alias("source_quota"), F.first("unit").alias("unit"))
     shards = apportion(shards, ["number"], "shard", "words", "source_quota") \
-        .withColumn("blocks", F.greatest(F.lit(1), F.round(F.col("words") / block_words)).cast("bigint")) \
+        .withColumn("blocks", F.greatest(F.lit(1), F.round(F.col("words") / F.col("unit"))).cast("bigint")) \
         .withColumn("quota", F.least("quota", F.col("blocks") * limit)) \
-        .select("number", "shard", "words", "blocks", F.expr("quota div blocks").alias("passes"),
+        .withColumn("stride", F.when(F.col("unit") == 1, 1).otherwise(_STRIDE)) \
+        .select("number", "shard", "words", "blocks", "stride", F.expr("quota div blocks").alias("passes"),
                 F.expr("quota % blocks").alias("extra"))
 
     line = Window.partitionBy("number", "shard").orderBy("order", "doc_id", "text_key")
-    laid = placed.join(shards, ["number", "shard"]) \
+    laid = placed.drop("unit").join(shards, ["number", "shard"]) \
         .withColumn("end", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0))) \
         .withColumn("start", F.col("end") - F.col("size"))
     blocks = F.expr("sequence(((start + 1) * blocks - 1) div words, (end * blocks - 1) div words)")
 
     def chosen(block: Column) -> Column:
-        return F.pmod(block * _STRIDE + F.pmod(F.hash(F.lit(seed), "number", "shard"), F.lit(1 << 30)), "blocks") < F.col("extra")
+        return F.pmod(block * F.col("stride") + F.pmod(F.hash(F.lit(seed), "number", "shard"), F.lit(1 << 30)), "blocks") < F.col("extra")
 
     def part(block: Column) -> Column:
         edge = lambda k: F.floor(k * F.col("words") / F.col("blocks"))

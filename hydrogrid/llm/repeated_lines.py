@@ -122,8 +122,9 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     All rows and columns stay; ``removed_lines``, the numbers of the lines taken out, comes last,
     empty where there are none. A document left without words has an empty text. Text without
-    removed lines stays as it is, null included.
+    removed lines stays as it is, null included. An input column ``removed_lines`` is replaced.
     """
+    docs = docs.drop("removed_lines")
     found = later_copies(docs, id_col, text_col, min_words).select(F.col("id").alias("copy_id"), F.col("key").alias("copy_key"), "lines")
     text = F.col(f"row.`{text_col}`")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("bigint").alias("row_id"),

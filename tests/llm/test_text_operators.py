@@ -93,6 +93,33 @@ def test_mix_limits_small_sources_and_takes_odd_rows(spark, odd, empty):
     assert mixing.mix_plan(empty).count() == 0
 
 
+def test_small_sources_give_their_share_to_the_word(spark):
+    rows = [(1, "t " * 20, "a"), (2, "s " * 60, "b"), (3, "s " * 40, "b"), (4, "m " * 3000, "c"), *[(k, "b " * 900, "d") for k in range(5, 400)]]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    plan = mixing.mix_plan(docs).groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+    found = {r.source: (r.target, r.taken) for r in plan}
+    assert found["a"] == (60.0, 60) and found["b"] == (300.0, 300) and abs(found["c"][1] - 9000) <= 128
+    docs = spark.createDataFrame([(1, " ".join(f"w{k}" for k in range(100)), "a"), (2, "b " * 100, "b")], "doc_id bigint, text string, source string")
+    taken = {r.source: r.taken for r in mixing.mix_plan(docs).collect()}
+    assert taken == {"a": 143, "b": 57}
+
+
+def test_columns_named_like_results_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "some text", 5, 6, 7, "<p>x")], "doc_id bigint, text string, tokens int, ends int, removed_lines int, html string")
+    assert byte_bpe.encode(docs, byte_bpe.Vocabulary.load()).columns == ["doc_id", "removed_lines", "html", "tokens", "ends"]
+    assert repeated_lines.without_repeated_lines(docs).columns == ["doc_id", "text", "tokens", "ends", "html", "removed_lines"]
+    assert main_text.main_texts(docs).columns == ["doc_id", "tokens", "ends", "removed_lines", "text"]
+
+
+def test_pieces_with_equal_hashes_keep_their_own_tokens():
+    # The two words of the Thue-Morse sequence have equal polynomial hashes modulo 2**64, whatever the base.
+    import numpy as np
+    signs = ["".join("ab"[(bin(k).count("1") + flip) % 2] for k in range(2048)) for flip in (0, 1)]
+    vocabulary = byte_bpe.Vocabulary.load()
+    tokens, at = byte_bpe.Encoder(vocabulary).encode(np.frombuffer("".join(signs).encode(), np.uint8), np.array([0, 2048, 4096]))
+    assert [vocabulary.decode(tokens[a:b]).tobytes().decode() for a, b in zip(at, at[1:])] == signs
+
+
 def test_apportionment_deals_seats_by_highest_quotients(spark):
     votes = [53, 24, 23, 7, 0, 53, 1]
     for seats in (0, 1, 3, 7, 40, 1000):
