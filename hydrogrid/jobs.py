@@ -334,6 +334,10 @@ def unmatched_catalog_names(spark: SparkSession, case_dir: str | Case) -> DataFr
     return quality.unmatched_catalog_names(_case(spark, case_dir))
 
 
+def catalog_name_repairs(spark: SparkSession, case_dir: str | Case) -> DataFrame:
+    return quality.catalog_name_repairs(_case(spark, case_dir))
+
+
 def duplicate_catalog_names(spark: SparkSession, case_dir: str | Case) -> DataFrame:
     return quality.duplicate_catalog_names(_case(spark, case_dir))
 

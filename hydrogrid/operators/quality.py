@@ -172,6 +172,32 @@ def unmatched_catalog_names(case: Case) -> DataFrame:
     return _union(frames)
 
 
+def _alike(names: DataFrame, name: str) -> DataFrame:
+    """``names`` with ``alike``: the name without white space, accents composed, in lower case; rows where nothing is left go."""
+    def composed(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        for batch in batches:
+            alike = pc.utf8_lower(pc.utf8_normalize(batch.column("alike"), form="NFC"))
+            yield pa.RecordBatch.from_arrays([batch.column("name"), alike], ["name", "alike"])
+    distinct = names.select(F.col(name).alias("name")).distinct().withColumn("alike", F.regexp_replace("name", r"(?U)\s", "")).where("alike <> ''")
+    return names.join(distinct.mapInArrow(composed, "name string, alike string").withColumnRenamed("name", name), name)
+
+
+def catalog_name_repairs(case: Case) -> DataFrame:
+    """Catalog entries that a result name without one probably means: equal but for case, white space or the encoding of accents.
+
+    result_rows are those that a repaired name would win back for the relational tables.
+    """
+    entries = [("bus", case.raw("ubibar"), "ID", "BARRA"), ("generator", case.generator_catalog, "cen_id", "cen_name"),
+               ("line", case.line_catalog, "lin_id", "LinName")]
+    catalog = _union([df.select(F.lit(entity).alias("entity"), F.col(key).alias("catalog_id"), F.col(name).alias("catalog_name")).distinct()
+                      for entity, df, key, name in entries])
+    lost = unmatched_catalog_names(case).where("side = 'results'").select("entity", "name", F.col("rows").alias("result_rows"))
+    return _alike(lost, "name").join(_alike(catalog, "catalog_name"), ["entity", "alike"]) \
+        .select("entity", "name", "catalog_id", "catalog_name", "result_rows")
+
+
 def duplicate_catalog_names(case: Case) -> DataFrame:
     """Catalog names held by two or more rows, with how many distinct ids hold them."""
     catalogs = [

@@ -23,8 +23,6 @@ from hydrogrid.session import ensure_checkpoint_dir
 from hydrogrid.sources import load_bus_results, load_generator_results
 
 KEYS = ["hydro", "id", "time"]
-#: A merge writes at most this many files for each hydrology that it touches.
-FILES_PER_HYDROLOGY = 4
 BUS_COLUMNS = ["TipoEtapa", "BarName", "CMgBar", "DemBarP", "DemBarE", "PerBarP", "PerBarE",
                "BarRetP", "BarRetE"]
 GENERATOR_COLUMNS = ["CenName", "tipo", "bus_id", "BarName", "CenQgen", "CenPgen", "CenCVar"]
@@ -57,8 +55,8 @@ def merge_delivery(spark: SparkSession, table: str, delivery: DataFrame,
                    F.max("src_pos").alias("src_pos")))
     # Cut the lineage back to the target so that it can be overwritten.
     merged = latest.checkpoint(eager=True)
-    spread = merged.repartition("hydro", F.pmod(F.xxhash64("id"), F.lit(FILES_PER_HYDROLOGY)))
-    (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One file a hydrology, but large ones are split into tasks of the advisory size.
+    (merged.hint("rebalance", "hydro").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("hydro").parquet(table))
 
 

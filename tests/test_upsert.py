@@ -43,4 +43,22 @@ def test_labels_that_look_like_numbers_stay_text(spark, scratch):
         upsert.merge_delivery(spark, table, _rows(spark, data), upsert.BUS_COLUMNS)
     stored = upsert.read_table(spark, table, upsert.BUS_COLUMNS)
     assert sorted((r["hydro"], r["id"]) for r in stored.collect()) == sorted((d[0], d[3]) for d in data)
-    assert len(list(Path(table).glob("hydro=7/*.parquet"))) <= upsert.FILES_PER_HYDROLOGY
+    assert len(list(Path(table).glob("hydro=7/*.parquet"))) == 1
+
+
+def test_a_large_hydrology_is_written_by_many_tasks(spark, scratch):
+    # Made-up rows: one hydrology holds nearly all.
+    rows = spark.range(0, 200_000, 1, 32).selectExpr("if(id < 100, 'Sim 1', 'Sim 2') Hidro", "int(id % 48) time", "'B1' TipoEtapa", "id", "uuid() BarName", "rand() CMgBar",
+                                           *[f"rand() {c}" for c in ("DemBarP", "DemBarE", "PerBarP", "PerBarE", "BarRetP", "BarRetE")], "id src_pos")
+    table, small = f"{scratch}/large", {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m", "spark.sql.shuffle.partitions": "32"}
+    old = {key: spark.conf.get(key) for key in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        upsert.merge_delivery(spark, table, upsert.bus_delivery(rows), upsert.BUS_COLUMNS)
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    files = {h: len(list(Path(table).glob(f"hydro=Sim{h}/*.parquet"))) for h in (1, 2)}
+    assert files[1] == 1 and files[2] > 8
+    assert upsert.read_table(spark, table, upsert.BUS_COLUMNS).count() == 200_000
