@@ -38,7 +38,7 @@ FRESH, LETTERS, NUMBERS, OTHERS, SPACES, PREFIXED, ONE_LETTER, TWO_LETTERS = ran
 _WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Pieces of more bytes are merged one by one, others together.
 _LONG_PIECE = 48
-_CACHED_PIECES = 1 << 18
+_CACHED_PIECES = 1 << 17
 _NEVER = np.int32(2**31 - 1)
 
 
