@@ -24,6 +24,8 @@ except ImportError:
 
 #: Alternative strings that are told apart while reading an expression; beyond, a part demands nothing.
 _MOST = 16
+#: Matches whose positions are worked out together.
+_BLOCK = 64
 
 
 @dataclass(frozen=True)
@@ -132,11 +134,11 @@ def spans(text: Column, rule: Rule, order: int) -> Column:
     Matches are leftmost and don't overlap. The parts between matches, and the matches, give the positions.
     """
     pattern = F.lit(rule.pattern)
-    found = F.arrays_zip(F.transform(F.split(text, rule.pattern, -1), F.char_length).alias("gap"),
-                         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.char_length).alias("size"),
-                         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.char_length).alias("weight"))
+    pieces = F.arrays_zip(F.transform(F.split(text, rule.pattern, -1), F.char_length).alias("gap"),
+                          F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.char_length).alias("size"),
+                          F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.char_length).alias("weight"))
     kind = "array<struct<start:int,order:int,kind:string,end:int>>"
-    start = F.struct(F.lit(0).alias("at"), F.expr("array()").cast(kind).alias("spans"))
+    empty = F.expr("array()")
 
     def add(state: Column, one: Column) -> Column:
         begin = state["at"] + one["gap"]
@@ -145,7 +147,19 @@ def spans(text: Column, rule: Rule, order: int) -> Column:
         return F.struct((begin + F.coalesce(one["size"], F.lit(0))).alias("at"),
                         F.when(one["weight"] >= rule.least, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    return F.aggregate(found, start, add, lambda state: state["spans"])
+    def add_block(state: Column, block: Column) -> Column:
+        return F.aggregate(block, F.struct(state["at"].alias("at"), empty.cast(kind).alias("spans")), add,
+                           lambda done: F.struct(done["at"].alias("at"), F.concat(state["blocks"], F.array(done["spans"])).alias("blocks")))
+
+    def place(found: Column) -> Column:
+        """Adding to an array copies it, so spans are gathered in blocks: time stays in proportion to the matches."""
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(found) - 1) / _BLOCK).cast("int")),
+                             lambda k: F.slice(found, k * _BLOCK + 1, F.lit(_BLOCK)))
+        return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), empty.cast(f"array<{kind}>").alias("blocks")), add_block,
+                           lambda state: F.flatten(state["blocks"]))
+
+    # Inside a transform the matches have a name, and aren't searched for again for every block.
+    return F.transform(F.array(pieces), place)[0]
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
