@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hydrogrid.llm.words import mix, span_hasher, text_slices, word_spans
 
 #: Bytes of a word's beginnings that are features beside the whole word.
-STEMS = (4, 5)
+STEMS = (4, 6, 8)
 _SLOTS = 20
 
 
@@ -59,17 +59,42 @@ def _feature_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                  pa.array(sets, pa.binary())], ["id", "labels", "features"])
 
 
-def _fit(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
-    """Weights of a ridge logistic regression by Newton's method; the last column of ``x`` is constant."""
-    weights, ridge = np.zeros(x.shape[1], np.float64), np.full(x.shape[1], penalty)
+def _fit(row: np.ndarray, column: np.ndarray, width: int, dense: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
+    """Weights of a ridge logistic regression, by Newton steps that conjugate gradients solve.
+
+    ``row`` and ``column`` are the places of the ones among ``width`` columns of zeros and ones; the
+    columns of ``dense`` follow, the last of them constant. Memory grows with the ones alone. Texts
+    of the rarer class weigh more, by the square root of its rarity, as it is worse to miss one.
+    """
+    weigh = np.where(y > 0, np.sqrt(0.5 / y.mean()), np.sqrt(0.5 / (1 - y.mean())))
+    ridge = np.full(width + dense.shape[1], penalty)
     ridge[-1] = 1e-6
+    weights = np.zeros(len(ridge))
+
+    def scores(w: np.ndarray) -> np.ndarray:
+        return np.bincount(row, w[column], len(y)) + dense @ w[width:]
+
+    def sums(r: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(column, r[row], width), r @ dense)
+
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights.astype(x.dtype), -30, 30)))
-        slope = x.T @ (p - y).astype(x.dtype) + ridge * weights
-        curve = (x * (p * (1 - p)).astype(x.dtype)[:, None]).T @ x + np.diag(ridge)
-        step = np.linalg.solve(curve.astype(np.float64), slope)
-        weights -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
-        if np.abs(step).max() < 1e-3:
+        p = 1 / (1 + np.exp(-np.clip(scores(weights), -30, 30)))
+        curve = weigh * p * (1 - p)
+        scale = np.append(np.bincount(column, curve[row], width), curve @ dense ** 2) + ridge
+        slope, step = -(sums(weigh * (p - y)) + ridge * weights), np.zeros(len(ridge))
+        left, ahead = slope, slope / scale
+        size = first = left @ ahead
+        for _ in range(200):
+            if size <= 1e-2 * first:
+                break
+            bent = sums(curve * scores(ahead)) + ridge * ahead
+            length = size / (ahead @ bent)
+            step += length * ahead
+            left = left - length * bent
+            size, before = left @ (left / scale), size
+            ahead = left / scale + size / before * ahead
+        weights += step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
+        if slope @ step < 0.02:  # What the step still gains in log likelihood, summed over all texts.
             break
     return weights
 
@@ -94,15 +119,13 @@ def _slots(names: np.ndarray, features: np.ndarray) -> np.ndarray:
     return at
 
 
-def _select(total: np.ndarray, hits: np.ndarray, share: float, most: int) -> np.ndarray:
-    """The features whose share of texts differs most surely from ``share``, that of the whole class."""
-    score = np.abs(hits - share * total) / np.sqrt(total * share * (1 - share) + 1)
-    best = np.argsort(-score, kind="stable")[:most]
-    return np.sort(best[score[best] > 2])
+def _significant(total: np.ndarray, hits: np.ndarray, share: float, least: float = 2.0) -> np.ndarray:
+    """Which features' share of texts differs by ``least`` standard errors from ``share``, that of the whole class."""
+    return np.abs(hits - share * total) > least * np.sqrt(total * share * (1 - share) + 1)
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = ("quality", "toxic"),
-              id_col: str = "doc_id", text_col: str = "text", most_rows: int = 20_000, most_features: int = 256,
+              id_col: str = "doc_id", text_col: str = "text", most_rows: int = 20_000,
               folds: int = 3, penalty: float = 0.3, seed: int = 1) -> list[Link]:
     """Fit one model per category of ``labels`` (columns of 0 and 1), in the given order.
 
@@ -137,19 +160,19 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = ("
             chain.append(Link(category, np.zeros(0, np.uint32), np.zeros(0), np.zeros(k), constant))
             earlier = np.column_stack([earlier, np.full(len(y), float(constant > 0), np.float32)])
             continue
-        chosen = names[_select(counts[0], counts[k + 1], y.mean(), most_features)]
-        x = np.zeros((len(y), len(chosen) + k + 1), np.float32)
-        for number, features in enumerate(_arrays(rows)):
-            found = _slots(chosen, features)
-            x[number, found[found >= 0]] = 1
-        x[:, len(chosen):-1] = earlier
-        x[:, -1] = 1
+        chosen = names[_significant(counts[0], counts[k + 1], y.mean())]
+        slots = [x[x >= 0] for x in (_slots(chosen, features) for features in _arrays(rows))]
+        row, column = np.repeat(np.arange(len(y)), [len(x) for x in slots]), np.concatenate(slots).astype(np.int64)
+        dense = np.column_stack([earlier, np.ones(len(y))])
         unseen = np.full(len(y), y.mean())
         for f in range(folds if k + 1 < len(categories) else 0):
             held = fold == f
             if held.any() and len(set(y[~held])) == 2:
-                unseen[held] = 1 / (1 + np.exp(-np.clip(x[held] @ _fit(x[~held], y[~held], penalty).astype(x.dtype), -30, 30)))
-        weights = _fit(x, y, penalty)
+                mine, place = ~held[row], np.cumsum(~held) - 1
+                weights = _fit(place[row[mine]], column[mine], len(chosen), dense[~held], y[~held], penalty)
+                score = np.bincount(row, weights[column], len(y)) + dense @ weights[len(chosen):]
+                unseen[held] = 1 / (1 + np.exp(-np.clip(score[held], -30, 30)))
+        weights = _fit(row, column, len(chosen), dense, y, penalty)
         chain.append(Link(category, chosen, weights[:len(chosen)], weights[len(chosen):-1], float(weights[-1])))
         earlier = np.column_stack([earlier, unseen.astype(np.float32)])
     del rows

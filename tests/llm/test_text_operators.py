@@ -1,6 +1,7 @@
 """Small cases of the text operators, checked by hand or by brute force. All texts here are made up."""
 
 import hashlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -158,6 +159,18 @@ def test_secrets_match_a_plain_search(spark, odd, empty):
     assert secrets.find_secrets(odd).count() == 10 and secrets.find_secrets(empty).count() == 0
 
 
+def test_many_secrets_match_a_plain_search(spark):
+    # All credentials here are made up for the test.
+    parts = ["token=abcdef%d", "secret: %d", "\U0001F600 AKIA%020d", "%024x", "nothing %d", "api_key='x%d"]
+    texts = [" ".join(parts[k * k % 6] % k for k in range(count)) for count in (1, 64, 65, 129, 9000)]
+    rules = [rule for rule in secrets.RULES if rule.kind in ("assign", "access", "hex")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for row in secrets.find_secrets(docs, rules).collect():
+        assert [tuple(s) for s in row.secrets] == sorted(
+            (m.start(), order, rule.kind, m.end()) for order, rule in enumerate(rules)
+            for m in re.finditer(rule.pattern, texts[row.doc_id]) if len(m[rule.group]) >= rule.least)
+
+
 def test_private_keys_are_found_whole(spark):
     # The keys are made up for the test.
     lines = "\n".join(["MIIEow+/" * 8] * 30 + ["abcdEFG="])
@@ -194,6 +207,18 @@ def test_toxicity_chain_learns_words_and_beginnings(spark, odd, empty):
     assert [x.constant for x in repeated] == pytest.approx([x.constant for x in chain], abs=1e-3)
 
 
+def test_toxic_texts_left_out_of_the_fit_are_found(spark, data_dir):
+    docs, labels = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet"), spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
+    chain = toxicity.fit_chain(docs, labels.where(half == 0))
+    unseen = docs.join(labels.where(half == 1).select("doc_id", F.col("toxic").alias("known")), "doc_id")
+    found = {(r.known, r.toxic): r["count"] for r in toxicity.category_probabilities(unseen, chain)
+             .select("doc_id", (F.col("toxic") >= 0.5).cast("int").alias("toxic")).join(unseen.select("doc_id", "known"), "doc_id")
+             .groupBy("known", "toxic").count().collect()}
+    assert found[1, 1] >= 0.9 * (found[1, 1] + found.get((1, 0), 0))
+    assert found.get((0, 1), 0) <= 0.01 * found[0, 0]
+
+
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
