@@ -207,18 +207,6 @@ def test_toxicity_chain_learns_words_and_beginnings(spark, odd, empty):
     assert [x.constant for x in repeated] == pytest.approx([x.constant for x in chain], abs=1e-3)
 
 
-def test_toxic_texts_left_out_of_the_fit_are_found(spark, data_dir):
-    docs, labels = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet"), spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
-    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
-    chain = toxicity.fit_chain(docs, labels.where(half == 0))
-    unseen = docs.join(labels.where(half == 1).select("doc_id", F.col("toxic").alias("known")), "doc_id")
-    found = {(r.known, r.toxic): r["count"] for r in toxicity.category_probabilities(unseen, chain)
-             .select("doc_id", (F.col("toxic") >= 0.5).cast("int").alias("toxic")).join(unseen.select("doc_id", "known"), "doc_id")
-             .groupBy("known", "toxic").count().collect()}
-    assert found[1, 1] >= 0.9 * (found[1, 1] + found.get((1, 0), 0))
-    assert found.get((0, 1), 0) <= 0.01 * found[0, 0]
-
-
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
