@@ -394,9 +394,8 @@ def scenario_manifest(spark: SparkSession, case_dir: str | Case, out_root: str |
 def series_json_lines(spark: SparkSession, case_dir: str | Case, root: str | None = None) -> DataFrame:
     """Write the three series as JSON Lines folders; return the records read back."""
     base = root or scratch_path(spark, "series-json-lines")
-    case = _case(spark, case_dir)
-    json_lines.write_series_json_lines(case, base)
-    return json_lines.read_series_json_lines(spark, case, base)
+    json_lines.write_series_json_lines(_case(spark, case_dir), base)
+    return json_lines.read_series_json_lines(spark, base)
 
 
 def _saved_with_quarantine(spark: SparkSession, case: Case, attr: str, table: str, name: str,
