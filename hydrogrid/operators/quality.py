@@ -36,25 +36,34 @@ def _finding(df: DataFrame, finding: str, entity: str, scenario: Column | None =
                      (n if n is not None else null_long).cast("long").alias("n"))
 
 
+# Blocks counted side by side in one row. A row per block takes several times the memory of a counter.
+BLOCKS_TOGETHER = 16
+
+
 def _block_findings(case: Case, rows: DataFrame, entity: str) -> list[DataFrame]:
     """Missing and repeated blocks of one result table's series, from one key count.
 
     ``rows`` are the table's rows of the entities that have series. Rows are
-    counted per (hydrology, id, block) in one hash aggregate; a series exists
-    when its entity has any row in the scenario, and lacks the blocks 1..T it
-    does not count. A group of the second aggregate is one series (at most T
-    blocks).
+    counted per (hydrology, id, slice of ``BLOCKS_TOGETHER`` blocks) in one hash
+    aggregate with a counter for each block of the slice, so tasks hold a row a
+    slice rather than one a block. A series exists when its entity has any row in
+    the scenario, and lacks the blocks 1..T it does not count. A group of the
+    second aggregate is one series (at most T / ``BLOCKS_TOGETHER`` slices).
     """
     scen = dims.scenario_numbers(case).select(F.col("hydro").alias("Hidro"), "scenario")
     t = dims.horizon(case)
-    counts = (rows.select("Hidro", "id", "time")
-              .groupBy("Hidro", "id", "time").agg(F.count(F.lit(1)).alias("n"))
+    block = F.when((F.col("time") >= 1) & (F.col("time") <= t), F.col("time") - 1)
+    place = F.col("block") % BLOCKS_TOGETHER
+    counters = [F.count(F.when(place == k, 1)).alias(f"n{k}") for k in range(BLOCKS_TOGETHER)]
+    counts = (rows.select("Hidro", "id", block.alias("block"))
+              .groupBy("Hidro", "id", F.floor(F.col("block") / BLOCKS_TOGETHER).cast("int").alias("slice")).agg(*counters)
               .join(scen, "Hidro", "inner")
-              .withColumn("block", F.when((F.col("time") >= 1) & (F.col("time") <= t),
-                                          F.col("time"))))
-    repeated = counts.where(F.col("block").isNotNull() & (F.col("n") > 1))
-    present = (counts.groupBy("scenario", "id")
-               .agg(F.collect_set("block").alias("times")))
+              .select("scenario", "id", "slice", F.array(*[f"n{k}" for k in range(BLOCKS_TOGETHER)]).alias("counts")))
+    repeated = (counts.where(F.exists("counts", lambda n: n > 1))
+                .select("scenario", "id", "slice", F.posexplode("counts").alias("place", "n")).where(F.col("n") > 1)
+                .withColumn("time", F.col("slice") * BLOCKS_TOGETHER + F.col("place") + 1))
+    seen = F.filter(F.transform("counts", lambda n, k: F.when(n > 0, F.col("slice") * BLOCKS_TOGETHER + k + 1)), F.isnotnull)
+    present = counts.groupBy("scenario", "id").agg(F.flatten(F.collect_list(seen)).alias("times"))
     gaps = present.select("scenario", "id", F.explode(F.array_except(
         F.sequence(F.lit(1), t), F.col("times"))).alias("time")) \
         .where((F.col("time") >= 1) & (F.col("time") <= t))
