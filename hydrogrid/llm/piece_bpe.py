@@ -32,6 +32,8 @@ SPACE_MARK = "▁"
 #: Parts of more symbols are merged one by one, others together.
 _LONG_PART = 64
 _NEVER = np.int32(2**31 - 1)
+#: A task forgets the parts that the library has confirmed once it knows more than these.
+_AGREED = 300_000
 
 codecs.register_error("hydrogrid.each_byte", lambda error: ("�" * (error.end - error.start), error.end))
 
@@ -182,10 +184,11 @@ def _part_tokens(vocabulary: Vocabulary, parts: list[bytes]) -> tuple[np.ndarray
     return np.concatenate([ids, *alone])[np.argsort(where, kind="stable")], np.bincount(where, minlength=len(parts))
 
 
-def encode_texts(vocabulary: Vocabulary, texts: pa.Array, library=None, step: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def encode_texts(vocabulary: Vocabulary, texts: pa.Array, library=None, step: int = 1, agreed: set[bytes] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids of all texts in order, the offsets of each text's ids among them, and whether ``library`` agrees.
 
-    The library, if given, is asked for one in ``step`` distinct parts.
+    The library, if given, is asked for one in ``step`` distinct parts, but not again for those in
+    ``agreed``, to which the parts are added on which it agrees.
     """
     space, empty = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
     texts = pc.replace_substring(texts.cast(pa.large_string()), SPACE_MARK, " ")
@@ -199,14 +202,19 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array, library=None, step: in
     starts[offsets] = True
     first = np.flatnonzero(starts[:-1])
     parts = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(np.append(first, len(data))), pa.py_buffer(data)]).dictionary_encode()
-    ids, counts = _part_tokens(vocabulary, parts.dictionary.to_pylist())
+    distinct = parts.dictionary.to_pylist()
+    ids, counts = _part_tokens(vocabulary, distinct)
     which, where = parts.indices.to_numpy(), np.cumsum(counts) - counts
     differs = np.zeros(len(counts), bool)
     if library:  # it puts a space before each text, as every part has
-        known = library.encode([part[1:].decode() for part in parts.dictionary[::step].to_pylist()], num_threads=1)
-        for k, other in zip(range(0, len(counts), step), known):
+        agreed = set() if agreed is None else agreed
+        asked = [k for k in range(0, len(distinct), step) if distinct[k] not in agreed]
+        for k, other in zip(asked, library.encode([distinct[k][1:].decode() for k in asked], num_threads=1)):
             own = ids[where[k]:where[k] + counts[k]].tolist()
             differs[k] = own != other and (len(own) > 1 or other != [])  # to the library, a space alone is no text
+        if len(agreed) > _AGREED:
+            agreed.clear()
+        agreed.update(distinct[k] for k in asked if not differs[k] and len(distinct[k]) <= _LONG_PART)
     text_parts = np.searchsorted(first, offsets)
     differing = np.append(0, np.cumsum(differs[which]))[text_parts]
     where, counts = where[which], counts[which]
@@ -215,11 +223,11 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array, library=None, step: in
     return ids, np.append(0, ends)[text_parts], np.diff(differing) == 0
 
 
-def _encoded(vocabulary: Vocabulary, batch: pa.RecordBatch, library=None, step: int = 1) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def _encoded(vocabulary: Vocabulary, batch: pa.RecordBatch, library=None, step: int = 1, agreed: set[bytes] | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For runs of a batch's rows: first row, and what :func:`encode_texts` returns."""
     texts = batch.column("text")
     for start, _, offsets in text_slices(texts):
-        yield start, *encode_texts(vocabulary, texts.slice(start, len(offsets) - 1), library, step)
+        yield start, *encode_texts(vocabulary, texts.slice(start, len(offsets) - 1), library, step, agreed)
 
 
 def _rows(docs: DataFrame, col: str, made: str) -> tuple[DataFrame, list[str]]:
@@ -268,18 +276,18 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
 
-def round_trip(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", compare_every: int = 8) -> DataFrame:
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", compare_every: int = 1) -> DataFrame:
     """Digests of every text's tokens and of what they decode to, checked against the sentencepiece library.
 
     Returns one row per row of ``docs``: doc_id, n_tokens, ids_sha256 (over the decimal ids joined by
     commas), decoded_sha256 (over the decoded text in UTF-8), both in lowercase hex, and agrees, whether
-    the library gives the same ids. It is asked for one in ``compare_every`` distinct parts (words, mostly) of
-    a batch; 1 compares everything and takes twice the time. A null text counts as empty.
+    the library gives the same ids. It is asked for every distinct part (words, mostly), unless a greater
+    ``compare_every`` asks for only one in so many. A null text counts as empty.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = _library(vocabulary.model)
+        library, agreed = _library(vocabulary.model), set()
         for batch in batches:
-            for start, ids, at, agrees in _encoded(vocabulary, batch, library, compare_every):
+            for start, ids, at, agrees in _encoded(vocabulary, batch, library, compare_every, agreed):
                 listed = pc.binary_join(pa.ListArray.from_arrays(at.astype(np.int32), pa.array(ids).cast(pa.string())), ",")
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(start, len(at) - 1), pa.array(np.diff(at)),

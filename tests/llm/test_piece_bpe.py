@@ -54,3 +54,15 @@ def test_clashing_columns_null_tokens_and_empty_tables(spark, vocabulary):
     assert {r.id: r.text for r in piece_bpe.decode(nulls, vocabulary).collect()} == {1: None, 2: ""}
     assert piece_bpe.encode(docs.limit(0), vocabulary, "body").count() == 0
     assert piece_bpe.round_trip(docs.limit(0), vocabulary, text_col="body").count() == 0
+
+
+def test_every_part_is_compared_with_the_library(spark, vocabulary):
+    changed = piece_bpe.Vocabulary(vocabulary.model)
+    changed.joined = changed.joined.copy()
+    changed.joined[changed.joined == changed.joined[0]] = changed.joined[1]  # merges its first pair wrongly, for the test
+    pair = vocabulary.data[vocabulary.starts[vocabulary.joined[0]]:][:vocabulary.sizes[vocabulary.joined[0]]].tobytes().decode()
+    texts = [f"0 1 2 3 4 5 6 7 8 9 {'x ' * k}{pair}" for k in range(9)] + ["0 1 2"]
+    for k, text in enumerate(texts):  # one document at a time, so that the part stands at another place each time
+        docs = spark.createDataFrame([(k, " ".join(map(str, range(10, 10 + k))) + " " + text)], "doc_id bigint, text string")
+        wanted = piece_bpe.encode(docs, changed).first().tokens == piece_bpe.encode(docs, vocabulary).first().tokens
+        assert piece_bpe.round_trip(docs, changed).first().agrees == wanted == (k == 9)
