@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrogrid.llm.words import text_slices
+from hydrogrid.llm.words import SMALL_SLICE_BYTES, text_slices
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -268,7 +268,7 @@ def _encoded(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Itera
     encoder = Encoder(vocabulary)
     for batch in batches:
         others = [c for c in batch.schema.names if c != "text"]
-        for start, data, offsets in text_slices(batch.column("text")):
+        for start, data, offsets in text_slices(batch.column("text"), SMALL_SLICE_BYTES):
             tokens, at = encoder.encode(data, offsets)
             ends = np.cumsum(vocabulary.sizes[tokens]) - np.repeat(offsets[:-1], np.diff(at))
             lists = [pa.ListArray.from_arrays(at.astype(np.int32), x.astype(np.int32)) for x in (tokens, ends)]

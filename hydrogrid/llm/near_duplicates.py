@@ -21,15 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrogrid.llm.components import components
-from hydrogrid.llm.words import hashed_ngrams, hashed_words, mix, text_slices
+from hydrogrid.llm.words import SMALL_SLICE_BYTES, hashed_ngrams, hashed_words, mix, text_slices
 from hydrogrid.session import ensure_checkpoint_dir
 
 #: N-grams that one block of a candidate group holds at most, about (8 bytes each).
 BLOCK_GRAMS = 1_000_000
-#: Texts that one block holds at most, about; a comparison holds a matrix of all texts of two blocks by each other.
+#: Texts that one block holds at most, about; a comparison holds a byte for each pair of texts of two blocks.
 BLOCK_TEXTS = 3_000
-#: Columns of the text-by-n-gram matrix that are multiplied at once.
-_COLUMNS = 4096
+#: Texts that are compared with all others at once, and columns of the text-by-n-gram matrix multiplied at once.
+_ROWS = 512
+_COLUMNS = 1024
 
 
 def banding(similarity: float, recall: float) -> tuple[int, int]:
@@ -53,7 +54,7 @@ def _band_hashes(n: int, bands: int, rows: int, seed: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, data, offsets in text_slices(batch.column("text")):
+            for start, data, offsets in text_slices(batch.column("text"), SMALL_SLICE_BYTES):
                 grams, at = hashed_ngrams(*hashed_words(data, offsets), n)
                 count = np.diff(at)
                 full = count > 0
@@ -75,7 +76,7 @@ def _band_hashes(n: int, bands: int, rows: int, seed: int):
 def _gram_sets(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, data, offsets in text_slices(batch.column("text")):
+            for start, data, offsets in text_slices(batch.column("text"), SMALL_SLICE_BYTES):
                 grams, at = hashed_ngrams(*hashed_words(data, offsets), n)
                 sets = [np.unique(x).tobytes() for x in np.split(grams, at[1:-1])]
                 yield pa.RecordBatch.from_arrays(
@@ -94,15 +95,21 @@ def _links(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     keep = shared[column]
     row, column = row[keep], number[column[keep]]
     order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(shared.sum()), _COLUMNS):
-        a, b = np.searchsorted(column, [start, start + _COLUMNS])
-        present = np.zeros((len(sets), min(_COLUMNS, int(shared.sum()) - start)), np.float32)
-        present[row[a:b], column[a:b] - start] = 1
-        common += present @ present.T
-    union = sizes[:, None] + sizes[None, :] - common
-    return common >= similarity * union - 1e-6
+    row, column, width = row[order], column[order], int(shared.sum())
+    linked = np.zeros((len(sets), len(sets)), bool)
+    for top in range(0, len(sets), _ROWS):
+        # Only with texts from here on: the earlier ones have been compared with these.
+        common = np.zeros((min(_ROWS, len(sets) - top), len(sets) - top), np.float32)
+        for start in range(0, width, _COLUMNS):
+            a, b = np.searchsorted(column, [start, start + _COLUMNS])
+            at = a + np.flatnonzero(row[a:b] >= top)
+            present = np.zeros((len(sets) - top, min(_COLUMNS, width - start)), np.float32)
+            present[row[at] - top, column[at] - start] = 1
+            common += present[:_ROWS] @ present.T
+        union = sizes[top:top + _ROWS, None] + sizes[None, top:] - common
+        found = common >= similarity * union - 1e-6
+        linked[top:top + _ROWS, top:], linked[top:, top:top + _ROWS] = found, found.T
+    return linked
 
 
 def _compare(similarity: float):

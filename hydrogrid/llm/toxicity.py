@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrogrid.llm.words import mix, span_hasher, text_slices, word_spans
+from hydrogrid.llm.words import SMALL_SLICE_BYTES, mix, span_hasher, text_slices, word_spans
 
 #: Bytes of a word's beginnings that are features beside the whole word.
 STEMS = (4, 5)
@@ -49,7 +49,7 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _feature_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, data, offsets in text_slices(pc.utf8_lower(batch.column("text"))):
+        for start, data, offsets in text_slices(pc.utf8_lower(batch.column("text")), SMALL_SLICE_BYTES):
             row, feature = _features(data, offsets)
             pairs = np.unique(row.astype(np.uint64) << np.uint64(32) | feature)
             cuts = np.searchsorted(pairs, np.arange(1, len(offsets) - 1, dtype=np.uint64) << np.uint64(32))
@@ -167,7 +167,7 @@ def _probabilities(chain: Sequence[Link]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, data, offsets in text_slices(pc.utf8_lower(batch.column("text"))):
+            for start, data, offsets in text_slices(pc.utf8_lower(batch.column("text")), SMALL_SLICE_BYTES):
                 count = len(offsets) - 1
                 row, feature = _features(data, offsets)
                 near = likely[feature >> np.uint32(32 - _SLOTS)]

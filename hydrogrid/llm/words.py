@@ -15,6 +15,8 @@ import pyarrow as pa
 
 #: Texts are worked on in runs of rows of about this many bytes, so that memory stays flat.
 SLICE_BYTES = 1 << 21
+#: The same for work that holds many times the bytes of its texts, such as hashes of all their words.
+SMALL_SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.ones(1, np.uint64)
@@ -40,8 +42,8 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS, _INVERSES
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first row, UTF-8 bytes, row offsets into them) for runs of rows; null counts as empty."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (first row, UTF-8 bytes, row offsets into them) for runs of rows of about ``size`` bytes; null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -50,7 +52,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     start = 0
     while start < len(texts):
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
         yield start, data[offsets[start]:offsets[end]], offsets[start:end + 1] - offsets[start]
         start = end
 

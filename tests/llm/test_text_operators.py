@@ -2,7 +2,10 @@
 
 import hashlib
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +60,31 @@ def test_blocks_of_short_texts_are_bounded_by_their_number(spark):
     assert {r.group: r.blocks for r in near_duplicates.block_counts(texts).collect()} == {"few": 1, "many": 9}
 
 
+def _most_memory(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_comparing_a_full_block_takes_little_memory():
+    random = np.random.default_rng(1)
+    alike = random.integers(0, 1 << 60, 40, dtype=np.uint64)
+    sets = [np.unique(np.append(alike[random.random(40) < 0.95], np.uint64(k % 7))) for k in range(near_duplicates.BLOCK_TEXTS)]
+    assert _most_memory(lambda: near_duplicates._links(sets, 0.8)) < 100e6
+    some = [set(x.tolist()) for x in sets[::3]]
+    linked = near_duplicates._links(sets[::3], 0.8)
+    assert linked.tolist() == [[len(a & b) >= 0.8 * len(a | b) for b in some] for a in some]
+
+
+def test_hashing_a_large_batch_takes_little_memory():
+    batch = pa.RecordBatch.from_pydict({"id": range(4000), "key": ["k"] * 4000, "text": ["some words of a text " * 100] * 4000})
+    hashing = near_duplicates._band_hashes(5, 2, 2, 1)
+    assert _most_memory(lambda: [None for _ in hashing(iter([batch]))]) < 60e6
+
+
 def test_repeated_lines_keep_the_first_copy(spark, odd, empty):
     a, b, c = (" ".join(f"{x}{k}" for k in range(30)) for x in "abc")
     texts = [f"{a}\n{b}\nshort", f"start\n{a}\n\n{b}\nshort\nend", f"{a}\n{c}", f"{c}\nshort", None]
