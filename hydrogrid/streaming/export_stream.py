@@ -8,12 +8,12 @@ micro-batch (``foreachBatch``):
    that folder, so a replayed batch stores the same rows once;
 2. the dimensions every document depends on -- scenario numbers, the
    horizon, first-seen names, connected generators, resolved lines and their
-   labels -- are recomputed from all stored rows (narrow aggregates) and
+   labels -- are worked out once from all stored rows (narrow aggregates) and
    compared with the previous batch's;
-3. when they are unchanged, only the series of the entities the batch
-   touched are rebuilt, reusing the full-data dimensions; when they changed
-   (a late row moved a scenario number, a name or the horizon), every
-   document is rebuilt;
+3. when they have only gained rows, as with new hydrologies, only the series
+   that the batch touched and those of the new hydrologies, generators and
+   lines are built; when an earlier row changed (a late row moved a scenario
+   number, a name or the horizon), every document is rebuilt;
 4. documents whose body hash differs from the stored listing are written;
    in a full rebuild, documents this job wrote before and no longer produces
    leave the listing and become empty arrays (the job removes no files);
@@ -22,8 +22,8 @@ micro-batch (``foreachBatch``):
 
 Every step is idempotent, so a restart that replays the last batch converges
 to the same documents: a batch stopped before its dimensions are stored finds
-them changed and rebuilds every document. :func:`current_documents` reads the
-documents of the latest listing.
+the same changes again. :func:`current_documents` reads the documents of the
+latest listing.
 """
 
 from __future__ import annotations
@@ -36,23 +36,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hydrogrid import schemas
 from hydrogrid.case import Case
+from hydrogrid.functions import strip_spaces
 from hydrogrid.operators import dimensions as dims
+from hydrogrid.operators import series as ser
 from hydrogrid.paths import path_exists
 from hydrogrid.plans.export import scenario_documents
+from hydrogrid.session import ensure_checkpoint_dir
 from hydrogrid.sinks import documents as sink
 from hydrogrid.streaming.ingest import result_stream
 
 RESULT_TABLES = ("plpbar", "plpcen", "plplin")
 
 
-def _shared_dimensions(full: Case) -> dict[str, DataFrame]:
-    """Full-data dimensions handed to the partial rebuild, by their memo keys."""
-    return {"scenario_numbers": dims.scenario_numbers(full),
-            "time_horizon": dims.time_horizon(full),
-            "bus_names": dims.bus_names(full),
-            "generator_first": dims.generator_first(full),
-            "resolve_lines": dims.resolve_lines(full),
-            "line_endpoint_names": dims.line_endpoint_names(full)}
+def _fix_dimensions(full: Case) -> dict[str, DataFrame]:
+    """Work out the dimensions of all rows once; by their memo keys, which ``full`` gets as well."""
+    builders = {"scenario_numbers": dims.scenario_numbers, "time_horizon": dims.time_horizon,
+                "bus_names": dims.bus_names, "generator_first": dims.generator_first,
+                "resolve_lines": dims.resolve_lines, "line_endpoint_names": dims.line_endpoint_names}
+    fixed = {}
+    for key, build in builders.items():
+        fixed[key] = build(full).checkpoint()
+        full.seed(key, fixed[key])
+    return fixed
 
 
 def _stored(spark: SparkSession, state: str, table: str) -> DataFrame:
@@ -81,13 +86,36 @@ def _dimension_frames(case: Case) -> dict[str, DataFrame]:
     }
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def _of_series(rows: DataFrame, touched: DataFrame, hydros: DataFrame, ids: DataFrame) -> DataFrame:
+    """All ``rows`` of the series in ``touched`` (hydro, id), of the hydrologies in ``hydros`` and of the entities in ``ids``."""
+    marked = rows.withColumn("hydro", strip_spaces(F.col("Hidro")))
+    for k, (keys, on) in enumerate([(touched, ["hydro", "id"]), (hydros, ["hydro"]), (ids, ["id"])]):
+        marked = marked.join(keys.select(*on).distinct().withColumn(f"mark{k}", F.lit(True)), on, "left")
+    return marked.where(F.coalesce("mark0", "mark1", "mark2")).select(*rows.columns)
+
+
+def _affected(full: Case, frames: dict[str, DataFrame], arrived: dict[str, DataFrame], fixed: dict[str, DataFrame],
+              new: dict[str, DataFrame], line_info: DataFrame) -> Case:
+    """A case with the rows of those series only that ``arrived`` rows or ``new`` rows of the dimensions can change."""
+    hydros = new["scenarios"].select("hydro")
+    ids = {"plpbar": new["bus_names"], "plpcen": new["generators"], "plplin": new["lines"]}
+    part = Case.from_frames(full.spark, linesinfo=line_info, **{
+        t: _of_series(frames[t], arrived[t].select(strip_spaces(F.col("Hidro")).alias("hydro"), "id")
+                      .join(hydros, "hydro", "left_anti"), hydros, ids[t]) for t in RESULT_TABLES})
+    for key, frame in fixed.items():
+        part.seed(key, frame)
+    # Whether a generator has rows in a scenario shows in all rows only.
+    absent = ser.absent_generator_series(full)
+    scenarios, generators = new["scenarios"].select("scenario"), new["generators"].select("id")
+    part.seed("absent_generator_series", absent.join(scenarios, "scenario", "left_semi").unionByName(
+        absent.join(scenarios, "scenario", "left_anti").join(generators, "id", "left_semi")))
+    return part
 
 
 def refresh_documents(spark: SparkSession, batch: DataFrame, batch_id: int, state: str,
                       line_info: DataFrame, root: str) -> None:
     """Apply one micro-batch: store its rows, rewrite changed documents, retire stale ones."""
+    ensure_checkpoint_dir(spark)
     for table in RESULT_TABLES:
         cols = schemas.INPUTS[table].fieldNames()
         (batch.where(F.col("_table") == table).select(*cols)
@@ -95,23 +123,18 @@ def refresh_documents(spark: SparkSession, batch: DataFrame, batch_id: int, stat
     frames = {t: _stored(spark, state, t) for t in RESULT_TABLES}
     full = Case.from_frames(spark, linesinfo=line_info, **frames)
 
+    fixed = _fix_dimensions(full)
     current = _dimension_frames(full)
     previous = {k: _latest(spark, f"{state}/_dims/{k}") for k in current}
-    unchanged = all(p is not None for p in previous.values()) and \
-        all(_same(current[k], previous[k]) for k in current)
+    only_more = all(p is not None and p.exceptAll(current[k]).isEmpty() for k, p in previous.items())
     listing = _latest(spark, f"{state}/_listing")
     if listing is None:
         listing = spark.createDataFrame([], "path string, hash string")
 
-    if unchanged:
-        touched = {t: batch.where(F.col("_table") == t).select(F.col("id").cast("long")).distinct()
-                   for t in RESULT_TABLES}
-        part = Case.from_frames(spark, linesinfo=line_info, **{
-            t: frames[t].join(touched[t], "id", "left_semi") for t in RESULT_TABLES})
-        for key, frame in _shared_dimensions(full).items():
-            part.seed(key, frame)
-        part.seed("connected_generators",
-                  dims.connected_generators(full).join(touched["plpcen"], "id", "left_semi"))
+    if only_more:
+        arrived = {t: spark.read.parquet(f"{state}/{t}/batch={batch_id}") for t in RESULT_TABLES}
+        new = {k: current[k].exceptAll(previous[k]).checkpoint() for k in current}
+        part = _affected(full, frames, arrived, fixed, new, line_info)
         docs = scenario_documents(part).withColumn("hash", F.sha2("body", 256))
         changed = (docs.join(listing, ["path", "hash"], "left_anti")
                    .select("path", "body", "hash").checkpoint(eager=True))

@@ -96,3 +96,36 @@ def test_a_batch_stopped_between_its_state_writes_is_made_up_for(spark, scratch,
     apply(batch((2, 0, 5)), 2)
     paths = {r["path"] for r in export_stream.current_documents(spark, state, root).collect()}
     assert paths == {"Scenarios/hydrologies.json", "Scenarios/1/Bus/bus_1.json", "Scenarios/1/Centrals/central_1.json"}
+
+
+def test_new_hydrologies_leave_other_documents_alone(spark, scratch, monkeypatch):
+    """Made-up results: a second hydrology arrives with a late row of the first and without generator 2."""
+    def rows(table, name, *found, **more):
+        made = [{"Hidro": h, "time": t, "id": i, name: f"N{i}", "src_pos": p, **more} for h, t, i, p in found]
+        return spark.createDataFrame([tuple(r.get(c) for c in schemas.INPUTS[table].fieldNames()) for r in made], schemas.INPUTS[table])
+
+    waves = [{"plpbar": rows("plpbar", "BarName", ("Sim 1", 1, 1, 1), ("Sim 1", 1, 2, 2)),
+              "plpcen": rows("plpcen", "CenName", ("Sim 1", 1, 1, 1), ("Sim 1", 1, 2, 2), ("Sim  2", 1, 1, 3), bus_id=1),
+              "plplin": rows("plplin", "LinName", ("Sim 1", 1, 1, 1), ("Sim 1", 2, 1, 2), bus_a=1, bus_b=2)},
+             {"plpbar": rows("plpbar", "BarName", ("Sim  2", 1, 1, 3), ("Sim 1", 2, 2, 4)),
+              "plpcen": rows("plpcen", "CenName", ("Sim  2", 2, 1, 4), ("Sim  2", 2, 3, 5), bus_id=1),
+              "plplin": rows("plplin", "LinName", ("Sim  2", 1, 1, 3), bus_a=1, bus_b=2)}]
+    catalog = {"id": 1, "LinName": "N1", "bus_a": 1, "bus_b": 2}
+    lines = spark.createDataFrame([tuple(catalog.get(c) for c in schemas.INPUTS["linesinfo"].fieldNames())], schemas.INPUTS["linesinfo"])
+    root, state, built = f"{scratch}/root", f"{scratch}/state", []
+    build = export_stream.scenario_documents
+
+    def watched(case):
+        docs = build(case)
+        built.append({r["path"] for r in docs.collect()})
+        return docs
+
+    monkeypatch.setattr(export_stream, "scenario_documents", watched)
+    for number, wave in enumerate(waves):
+        tagged = [df.withColumn("_table", F.lit(t)) for t, df in wave.items()]
+        export_stream.refresh_documents(spark, reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged),
+                                        number, state, lines, root)
+    whole = Case.from_frames(spark, linesinfo=lines, **{t: waves[0][t].union(waves[1][t]) for t in waves[0]})
+    expected = {r["path"]: r["body"] for r in build(whole).collect()}
+    assert {r["path"]: r["body"] for r in export_stream.current_documents(spark, state, root).collect()} == expected
+    assert built[1] == {p for p in expected if "/1/" not in p} | {"Scenarios/1/Bus/bus_2.json", "Scenarios/1/Centrals/central_3.json"}
